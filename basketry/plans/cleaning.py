@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning as C
 from basketry.operators.dates import add_order_dates
+from basketry.plans.stages import materialized
 from basketry.session import new_run_id
 from basketry.sources.raw import read_source
 
@@ -24,6 +25,7 @@ class CleanLayer:
     products: C.Cleaned
     orders: C.Cleaned
     order_lines: C.Cleaned
+    kept_orders: DataFrame
 
     def entities(self) -> list[C.Cleaned]:
         return [self.departments, self.aisles, self.products, self.orders, self.order_lines]
@@ -32,37 +34,51 @@ class CleanLayer:
         return C.union_quarantine(self.entities(), run_id)
 
 
-def build_clean_layer_frames(spark: SparkSession, source_dir: str) -> CleanLayer:
-    """The five cleaned entities in dependency order, each checked against cleaned parents."""
-    departments = C.clean_departments(read_source(spark, source_dir, "departments"))
-    aisles = C.clean_aisles(read_source(spark, source_dir, "aisles"))
-    products = C.clean_products(read_source(spark, source_dir, "products"), departments.kept, aisles.kept)
-    orders = C.clean_orders(read_source(spark, source_dir, "shop_orders"))
-    lines = C.clean_order_lines(
-        read_source(spark, source_dir, "order_lines_prior"),
-        read_source(spark, source_dir, "order_lines_train"),
-        orders.kept,
-        products.kept,
+def build_clean_layer_frames(spark: SparkSession, source_dir: str, materialize: bool = True) -> CleanLayer:
+    """The five cleaned entities in dependency order, each checked against cleaned parents.
+
+    With ``materialize`` every entity's flagged rows (each input row once,
+    with its reason) are written once per application and read back, so the
+    kept and the quarantined rows come from one evaluation of the rules, and
+    the large plans are cut at entity boundaries.
+    """
+
+    def stage(name: str, c: C.Cleaned) -> C.Cleaned:
+        return c.rebase(materialized(spark, source_dir, f"flagged_{name}", lambda: c.flagged)) if materialize else c
+
+    departments = stage("departments", C.clean_departments(read_source(spark, source_dir, "departments")))
+    aisles = stage("aisles", C.clean_aisles(read_source(spark, source_dir, "aisles")))
+    products = stage(
+        "products", C.clean_products(read_source(spark, source_dir, "products"), departments.kept, aisles.kept)
+    )
+    orders = stage("orders", C.clean_orders(read_source(spark, source_dir, "shop_orders")))
+    kept_orders = materialized(spark, source_dir, "kept_orders", lambda: orders.kept) if materialize else orders.kept
+    lines = stage(
+        "order_lines",
+        C.clean_order_lines(
+            read_source(spark, source_dir, "order_lines_prior"),
+            read_source(spark, source_dir, "order_lines_train"),
+            kept_orders,
+            products.kept,
+        ),
     )
-    return CleanLayer(departments, aisles, products, orders, lines)
+    return CleanLayer(departments, aisles, products, orders, lines, kept_orders)
 
 
 def cleaned_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.clean_departments(read_source(spark, source_dir, "departments")).kept
+    return build_clean_layer_frames(spark, source_dir).departments.kept
 
 
 def cleaned_aisles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.clean_aisles(read_source(spark, source_dir, "aisles")).kept
+    return build_clean_layer_frames(spark, source_dir).aisles.kept
 
 
 def cleaned_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    deps = C.clean_departments(read_source(spark, source_dir, "departments")).kept
-    ais = C.clean_aisles(read_source(spark, source_dir, "aisles")).kept
-    return C.clean_products(read_source(spark, source_dir, "products"), deps, ais).kept
+    return build_clean_layer_frames(spark, source_dir).products.kept
 
 
 def cleaned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.clean_orders(read_source(spark, source_dir, "shop_orders")).kept
+    return build_clean_layer_frames(spark, source_dir).kept_orders
 
 
 def cleaned_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +92,7 @@ def estimated_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def random_anchor_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dates from the hashed anchor and gap sum only, without weekday alignment."""
-    flagged = C.flag_orders(read_source(spark, source_dir, "shop_orders"))
+    flagged = build_clean_layer_frames(spark, source_dir).orders.flagged
     undated = C.kept_orders_undated(flagged)
     return add_order_dates(undated, out_col="approx_date", align_weekday=False).select(
         "order_id", "user_id", "order_number", "approx_date"

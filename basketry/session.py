@@ -9,7 +9,9 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "basketry") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "basketry", driver_memory: str = "12g"
+) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
@@ -18,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
