@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import marts as M
+from basketry.operators import sketches as S
 from basketry.plans.cleaning import build_clean_layer_frames, cleaned_order_lines, cleaned_orders
 from basketry.plans.cleaning_sql import CLEAN_LAYER_CTES
 from basketry.session import new_run_id
@@ -84,6 +85,18 @@ def forecast_series_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.series_keys(department_daily_demand(spark, source_dir))
 
 
+def approx_reorder_interval_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.reorder_interval_quantiles(cleaned_order_lines(spark, source_dir))
+
+
+def approx_department_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.department_customers(cleaned_order_lines(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.heavy_hitter_products(cleaned_order_lines(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the marts, over the raw exports; used by
 # the tests to check the Spark plans value by value.  Ratios use the same
@@ -223,3 +236,8 @@ SELECT min(ds) AS first_ds, max(ds) AS last_ds, count(DISTINCT department) AS se
 FORECAST_SERIES_KEYS_SQL = CLEAN_LAYER_CTES + """
 SELECT DISTINCT department_name AS department FROM clean_lines ORDER BY 1
 """
+
+APPROX_TOP_PRODUCTS_SQL = CLEAN_LAYER_CTES + """
+, c AS (SELECT product_id, min(product_name) AS product_name, count(*) AS est_lines FROM clean_lines GROUP BY 1)
+SELECT * FROM c WHERE est_lines >= 0.01::DOUBLE * (SELECT count(*) FROM clean_lines)
+"""
