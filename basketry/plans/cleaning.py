@@ -34,14 +34,27 @@ class CleanLayer:
         return C.union_quarantine(self.entities(), run_id)
 
 
+_LAYERS: dict[tuple[str, str], CleanLayer] = {}
+
+
 def build_clean_layer_frames(spark: SparkSession, source_dir: str, materialize: bool = True) -> CleanLayer:
     """The five cleaned entities in dependency order, each checked against cleaned parents.
 
     With ``materialize`` every entity's flagged rows (each input row once,
     with its reason) are written once per application and read back, so the
     kept and the quarantined rows come from one evaluation of the rules, and
-    the large plans are cut at entity boundaries.
+    the large plans are cut at entity boundaries.  The materialised layer is
+    built once per application and source folder.
     """
+    if not materialize:
+        return _build_layer(spark, source_dir, False)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    if key not in _LAYERS:
+        _LAYERS[key] = _build_layer(spark, source_dir, True)
+    return _LAYERS[key]
+
+
+def _build_layer(spark: SparkSession, source_dir: str, materialize: bool) -> CleanLayer:
 
     def stage(name: str, c: C.Cleaned) -> C.Cleaned:
         return c.rebase(materialized(spark, source_dir, f"flagged_{name}", lambda: c.flagged)) if materialize else c
