@@ -1,0 +1,87 @@
+"""Exactly-once bookkeeping for ``foreachBatch`` sinks without a transactional table format.
+
+Every micro-batch writes its outputs into fresh attempt folders and then
+appends one commit record naming them.  Readers only follow committed
+records, so a batch that failed half-way leaves unreferenced folders behind
+and is simply redone under a new attempt; a batch replayed after a restart
+whose record exists is skipped.  Nothing is ever deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SCHEMA = T.StructType(
+    [
+        T.StructField("stream", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+class CommitLog:
+    """Committed output folders per (stream, batch, table) under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_commits"
+
+    def records(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_SCHEMA).json(self._log)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], _SCHEMA)
+            raise
+
+    def committed(self, stream: str, batch_id: int) -> bool:
+        recs = self.records().filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id))
+        return recs.limit(1).count() > 0
+
+    def new_path(self, table: str, stream: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/{stream}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, stream: str, batch_id: int, outputs: dict[str, str]) -> None:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = [(stream, batch_id, table, path, now) for table, path in outputs.items()]
+        self.spark.createDataFrame(rows, _SCHEMA).coalesce(1).write.mode("append").json(self._log)
+
+    def paths(self, table: str) -> list[str]:
+        """Committed folders of an append-style table, oldest first."""
+        recs = self.records().filter(F.col("table") == table).orderBy("committed_at", "batch_id")
+        return [r["path"] for r in recs.select("path").collect()]
+
+    def latest(self, table: str) -> str | None:
+        """The newest committed folder of a snapshot-style table."""
+        row = (
+            self.records()
+            .filter(F.col("table") == table)
+            .orderBy(F.col("committed_at").desc(), F.col("batch_id").desc())
+            .select("path")
+            .first()
+        )
+        return None if row is None else row["path"]
+
+    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
+        paths = self.paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
+        path = self.latest(table)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
