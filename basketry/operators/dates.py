@@ -29,6 +29,11 @@ def anchor_days(user_id: Column | str) -> Column:
     return F.pmod(F.xxhash64(u.cast("bigint"), F.lit(ANCHOR_SEED)), F.lit(ANCHOR_DAYS))
 
 
+# Orders per block of a customer's sequence numbers: running sums are taken
+# within a block and then shifted by the totals of the earlier blocks.
+SEQ_BLOCK = 1024
+
+
 def add_order_dates(
     orders: DataFrame,
     out_col: str = "est_order_date",
@@ -47,19 +52,38 @@ def add_order_dates(
     ``align_weekday`` the shift is ``pmod(first_dow - pmod(anchor + 1, 7), 7)``
     (0 for a customer without order 1); without it the shift is 0.
 
-    Both windows share one partitioning and ordering, so Spark sorts once.
+    The running sum is a two-level prefix sum so that no customer, however
+    long the history, is processed by a single task: a window runs within
+    blocks of ``SEQ_BLOCK`` sequence numbers, and a small per-(customer,
+    block) table supplies each block's offset and the weekday of order 1.
+    For histories shorter than a block the result is the plain running sum.
     """
-    w = Window.partitionBy(user_col).orderBy(F.col(seq_col).asc(), F.col(tie_col).asc())
-    running = F.sum(F.coalesce(F.col(gap_col), F.lit(0.0))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap0 = F.coalesce(F.col(gap_col), F.lit(0.0))
+    seq = F.col(seq_col)
+    blocked = orders.withColumn("_blk", F.floor(seq / F.lit(SEQ_BLOCK)))
+    w = Window.partitionBy(user_col, "_blk").orderBy(seq.asc(), F.col(tie_col).asc())
+    local = blocked.withColumn("_local", F.sum(gap0).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_block = blocked.groupBy(user_col, "_blk").agg(
+        F.sum(gap0).alias("_bt"),
+        F.min(F.when(seq == 1, F.struct(F.col(tie_col).alias("t"), F.col(dow_col).alias("d")))).alias("_f"),
+    )
+    wb = Window.partitionBy(user_col).orderBy("_blk")
+    offsets = per_block.select(
+        user_col,
+        "_blk",
+        F.coalesce(F.sum("_bt").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_off"),
+        F.min("_f").over(Window.partitionBy(user_col)).getField("d").alias("_first_dow"),
     )
     anchor = anchor_days(user_col)
     if align_weekday:
-        first_dow = F.first(F.when(F.col(seq_col) == 1, F.col(dow_col)), ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        shift = F.coalesce(
+            F.pmod(F.col("_first_dow") - F.pmod(anchor + F.lit(START_DOW), F.lit(7)), F.lit(7)), F.lit(0)
         )
-        shift = F.coalesce(F.pmod(first_dow - F.pmod(anchor + F.lit(START_DOW), F.lit(7)), F.lit(7)), F.lit(0))
     else:
         shift = F.lit(0)
-    offset = (anchor + shift).cast("double") + running
-    return orders.withColumn(out_col, F.date_add(F.to_date(F.lit(START_DATE)), offset.cast("int")))
+    offset = (anchor + shift).cast("double") + (F.col("_off") + F.col("_local"))
+    return (
+        local.join(offsets, [user_col, "_blk"])
+        .withColumn(out_col, F.date_add(F.to_date(F.lit(START_DATE)), offset.cast("int")))
+        .drop("_blk", "_local", "_off", "_first_dow")
+    )
