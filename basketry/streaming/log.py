@@ -33,18 +33,15 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # An empty append creates the log folder, so that reading it never fails.
+        spark.createDataFrame([], _SCHEMA).write.mode("append").json(self._log)
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
     def records(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_SCHEMA).json(self._log)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _SCHEMA)
-            raise
+        return self.spark.read.schema(_SCHEMA).json(self._log)
 
     def committed(self, stream: str, batch_id: int) -> bool:
         recs = self.records().filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id))
