@@ -81,13 +81,11 @@ class TableStore:
 
     # -- reading -----------------------------------------------------------
     def current_run(self, layer: str, name: str) -> str | None:
-        try:
-            log = self.spark.read.schema(_PUBLISH_SCHEMA).json(self._log_path(layer, name))
-            row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        # An empty append creates the table's publish log if it is new, so the
+        # read below never fails on a missing path.
+        self.spark.createDataFrame([], _PUBLISH_SCHEMA).write.mode("append").json(self._log_path(layer, name))
+        log = self.spark.read.schema(_PUBLISH_SCHEMA).json(self._log_path(layer, name))
+        row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
         return None if row is None else row["run_id"]
 
     def exists(self, layer: str, name: str) -> bool:
