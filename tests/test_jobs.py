@@ -26,3 +26,23 @@ def test_clean_layer_publishes_six_tables(spark, small_dir, tmp_path):
     assert set(counts) == set(J.CLEAN_TABLES)
     for name, rows in counts.items():
         assert store.read("clean", name).count() == rows
+
+
+def test_landing_names_every_missing_source(spark, tmp_path):
+    from basketry.plans.warehouse import land_raw_sources
+    from basketry.sources.raw import SOURCES, MissingSourcesError
+
+    empty = tmp_path / "landing"
+    empty.mkdir()
+    with pytest.raises(MissingSourcesError) as err:
+        land_raw_sources(spark, str(empty), TableStore(spark, str(tmp_path / "store")))
+    assert all(name in str(err.value) for name in SOURCES)
+
+
+def test_marts_publish_after_gold_checks(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    counts = {r["table_name"]: r["rows"] for r in J.build_marts(spark, small_dir, store, run_id="m1").collect()}
+    assert set(counts) == set(J.MART_TABLES)
+    gold = store.read_history("quality", "check_history").filter(F.col("run_id") == "m1")
+    assert gold.count() == 5 and gold.filter(~F.col("passed")).count() == 0
+    assert store.read("marts", "department_kpis").count() == counts["department_kpis"]
