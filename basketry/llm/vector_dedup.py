@@ -21,13 +21,12 @@ BLOCK = 1024
 class BinaryCode:
     """Signs of rotated vectors, cut into one key for each table."""
 
-    mean: np.ndarray
     rotation: np.ndarray
     widths: list[int]
 
     def keys(self, x: np.ndarray) -> np.ndarray:
         """A key for each vector (rows) and table (columns)."""
-        bits = ((x - self.mean) @ self.rotation > 0).astype(np.int64)
+        bits = (x @ self.rotation > 0).astype(np.int64)
         ends = np.cumsum([0, *self.widths])
         return np.stack([bits[:, a:b] @ (1 << np.arange(b - a)) for a, b in zip(ends, ends[1:])], axis=1)
 
@@ -36,13 +35,14 @@ def learn_code(sample: np.ndarray, tables: int, key_bits: int, steps: int = 40,
     """Iterative quantisation: turn the principal axes until the signs lose least of the vectors.
 
     Each step takes the signs as targets and solves for the rotation that comes
-    closest to them.  A code longer than the vectors have dimensions is made of
+    closest to them.  The vectors aren't centred: cosines are about directions
+    from the origin, and a large group of close vectors would draw the centre to
+    itself, where its own signs scatter.  A code longer than the vectors have dimensions is made of
     several rotations, each from another start.
     """
     rng, size = np.random.default_rng(seed), sample.shape[1]
-    mean = sample.mean(axis=0)
-    axes = np.linalg.eigh((sample - mean).T @ (sample - mean) + 1e-9 * np.eye(size))[1][:, ::-1]
-    turned = (sample - mean) @ axes
+    axes = np.linalg.eigh(sample.T @ sample + 1e-9 * np.eye(size))[1][:, ::-1]
+    turned = sample @ axes
     parts = []
     for _ in range(-(-tables * key_bits // size)):
         rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
@@ -50,7 +50,7 @@ def learn_code(sample: np.ndarray, tables: int, key_bits: int, steps: int = 40,
             u, _, v = np.linalg.svd(turned.T @ np.where(turned @ rotation > 0, 1.0, -1.0))
             rotation = u @ v
         parts.append(axes @ rotation)
-    return BinaryCode(mean, np.concatenate(parts, axis=1)[:, : tables * key_bits], [key_bits] * tables)
+    return BinaryCode(np.concatenate(parts, axis=1)[:, : tables * key_bits], [key_bits] * tables)
 
 
 def shared_tables(a: np.ndarray, b: np.ndarray) -> np.ndarray:
