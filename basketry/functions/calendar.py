@@ -6,8 +6,6 @@ from Monday = 0, with Saturday and Sunday as the weekend.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ DAY_COLUMNS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 
 def day_name(dow: Column | str) -> Column:
     """Weekday name for a Sunday-based weekday number; NULL outside 0-6."""
-    col = F.col(dow) if isinstance(dow, str) else dow
-    mapping = F.create_map(*chain.from_iterable((F.lit(i), F.lit(n)) for i, n in enumerate(DAY_NAMES)))
-    return mapping[col]
+    return F.get(F.array(*map(F.lit, DAY_NAMES)), F.col(dow) if isinstance(dow, str) else dow)
 
 
 def dow_sunday0(d: Column | str) -> Column:

@@ -1,27 +1,10 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are shipped to every task; larger ones
-# are joined by shuffle (where adaptive execution may still broadcast them if
-# the measured stage turns out small).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it and finding it within ``max_rows``.
-
-    Meant for dimension-like sides (catalogue, lookups, per-key summaries)
-    whose size does not grow with order volume.  The count is one cheap job on
-    a small input; a side that grows past the limit silently falls back to a
-    shuffle join instead of exhausting executor memory.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a global (one-row) aggregate for broadcast; its size is fixed."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning as C
 from basketry.operators.dates import add_order_dates
-from basketry.plans.stages import materialized
+from basketry.plans.stages import materialized, source_state
 from basketry.session import new_run_id
 from basketry.sources.raw import read_source
 
@@ -34,21 +34,21 @@ class CleanLayer:
         return C.union_quarantine(self.entities(), run_id)
 
 
-_LAYERS: dict[tuple[str, str], CleanLayer] = {}
+_LAYERS: dict[tuple, CleanLayer] = {}
 
 
 def build_clean_layer_frames(spark: SparkSession, source_dir: str, materialize: bool = True) -> CleanLayer:
     """The five cleaned entities in dependency order, each checked against cleaned parents.
 
     With ``materialize`` every entity's flagged rows (each input row once,
-    with its reason) are written once per application and read back, so the
+    with its reason) are written once and read back, so the
     kept and the quarantined rows come from one evaluation of the rules, and
     the large plans are cut at entity boundaries.  The materialised layer is
-    built once per application and source folder.
+    built once for each state of the source folder.
     """
     if not materialize:
         return _build_layer(spark, source_dir, False)
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = source_state(spark, source_dir)
     if key not in _LAYERS:
         _LAYERS[key] = _build_layer(spark, source_dir, True)
     return _LAYERS[key]

@@ -43,10 +43,13 @@ def trim_to_steady_state(spark: SparkSession, source_dir: str, min_share: float
     return TS.trim_to_steady_state(complete_daily_series(spark, source_dir), min_share=min_share)
 
 
-def demand_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feature rows of the trimmed panel, written once per application (a stage boundary)."""
+def demand_features(spark: SparkSession, source_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Feature rows of the trimmed panel, written once (a stage boundary)."""
     return materialized(
-        spark, source_dir, "department_features", lambda: TS.demand_features(trim_to_steady_state(spark, source_dir))
+        spark,
+        source_dir,
+        f"department_features_{min_share}",
+        lambda: TS.demand_features(trim_to_steady_state(spark, source_dir, min_share)),
     )
 
 
@@ -56,9 +59,9 @@ def chronological_split(spark: SparkSession, source_dir: str, test_fraction: flo
     )
 
 
-def holdout_rows(spark: SparkSession, source_dir: str, holdout_days: int = 21) -> DataFrame:
+def holdout_rows(spark: SparkSession, source_dir: str, holdout_days: int = 21, min_share: float = 0.5) -> DataFrame:
     """Feature rows with their hold-out split (all feature columns kept)."""
-    return TS.holdout_split(demand_features(spark, source_dir), holdout_days)
+    return TS.holdout_split(demand_features(spark, source_dir, min_share), holdout_days)
 
 
 def holdout_split(spark: SparkSession, source_dir: str, holdout_days: int = 21) -> DataFrame:
@@ -177,10 +180,6 @@ def alert_evidence_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def wide_eval_anomalies_from(evaluation: DataFrame, champion: DataFrame) -> DataFrame:
-    return A.wide_scan(evaluation, champion.filter(F.col("is_champion")).select("model"))
-
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the forecasting chain, over the raw

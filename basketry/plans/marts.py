@@ -65,12 +65,12 @@ def dow_demand_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     layer = build_clean_layer_frames(spark, source_dir)
-    return M.overview_kpis(layer.orders.kept, layer.order_lines.kept, run_id or new_run_id())
+    return M.overview_kpis(layer.kept_orders, layer.order_lines.kept, run_id or new_run_id())
 
 
 def headline_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     layer = build_clean_layer_frames(spark, source_dir)
-    return M.headline_counts(layer.orders.kept, layer.order_lines.kept, layer.departments.kept)
+    return M.headline_counts(layer.kept_orders, layer.order_lines.kept, layer.departments.kept)
 
 
 def top_products_by_department(spark: SparkSession, source_dir: str, top_n: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ from basketry.operators import models as ML
 from basketry.operators import timeseries as TS
 from basketry.plans import forecast as PF
 from basketry.plans.cleaning import build_clean_layer_frames, random_anchor_order_dates
-from basketry.plans.stages import materialized
+from basketry.plans.stages import materialized, source_state
 from basketry.plans.warehouse import default_store
 from basketry.session import new_run_id
 from basketry.sources.store import TableStore
@@ -26,6 +26,11 @@ from basketry.sources.store import TableStore
 _MODEL_LOCK = threading.RLock()
 _MODELS: dict[tuple, object] = {}
 
+# The global model always trains on this many partitions, each sorted: trees
+# sample rows by partition, so other numbers or orders would give other forecasts.
+# A partition holds whole series, one row per day.
+TRAINING_PARTITIONS = 8
+
 
 # -- per-department models on the chronological split --------------------------
 
@@ -45,42 +50,42 @@ def per_series_boosted_forecast(spark: SparkSession, source_dir: str) -> DataFra
 # -- the global boosted model ------------------------------------------------------
 
 
-def global_model(spark: SparkSession, source_dir: str, holdout_days: int = 21):
-    """The fitted global pipeline for a source folder, trained once per application."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), holdout_days)
+def in_training_order(train: DataFrame) -> DataFrame:
+    """The same rows in the same partitions and order, however they arrive."""
+    return train.repartition(TRAINING_PARTITIONS, "department").sortWithinPartitions("department", "ds")
+
+
+def global_model(spark: SparkSession, source_dir: str, holdout_days: int = 21, min_share: float = 0.5):
+    """The fitted global pipeline, trained once for each state of the source folder."""
+    key = (source_state(spark, source_dir), holdout_days, min_share)
     with _MODEL_LOCK:
         if key not in _MODELS:
-            rows = PF.holdout_rows(spark, source_dir, holdout_days)
-            train = rows.filter(F.col("split") == "train")
-            # The feature matrix has one row per series and day; every boosting
-            # iteration is a pass over it, so give it as many partitions as its
-            # size needs (about half a million rows each) rather than the
-            # session default, and keep it cached across the iterations.
-            parts = max(1, -(-train.count() // 500_000))
-            train = train.repartition(parts).cache()
+            rows = PF.holdout_rows(spark, source_dir, holdout_days, min_share)
+            # Every boosting iteration is a pass over the rows, so they stay cached.
+            train = in_training_order(rows.filter(F.col("split") == "train")).cache()
             _MODELS[key] = ML.fit_global_gbt(train)
             train.unpersist()
         return _MODELS[key]
 
 
-def global_boosted_forecast(spark: SparkSession, source_dir: str, holdout_days: int = 21) -> DataFrame:
-    rows = PF.holdout_rows(spark, source_dir, holdout_days)
-    return ML.global_gbt_forecast(global_model(spark, source_dir, holdout_days), rows.filter(F.col("split") == "test"))
+def global_boosted_forecast(spark: SparkSession, source_dir: str, holdout_days: int = 21, min_share: float = 0.5) -> DataFrame:
+    test = PF.holdout_rows(spark, source_dir, holdout_days, min_share).filter(F.col("split") == "test")
+    return ML.global_gbt_forecast(global_model(spark, source_dir, holdout_days, min_share), test)
 
 
-def feature_importances(spark: SparkSession, source_dir: str, holdout_days: int = 21) -> DataFrame:
-    return ML.feature_importances(global_model(spark, source_dir, holdout_days), spark)
+def feature_importances(spark: SparkSession, source_dir: str, holdout_days: int = 21, min_share: float = 0.5) -> DataFrame:
+    return ML.feature_importances(global_model(spark, source_dir, holdout_days, min_share), spark)
 
 
-def _global_long(spark: SparkSession, source_dir: str, holdout_days: int) -> DataFrame:
+def _global_long(spark: SparkSession, source_dir: str, holdout_days: int, min_share: float = 0.5) -> DataFrame:
     """Naive and global-model forecasts of the hold-out, materialised once (a stage boundary)."""
 
     def build() -> DataFrame:
-        rows = PF.holdout_rows(spark, source_dir, holdout_days)
+        rows = PF.holdout_rows(spark, source_dir, holdout_days, min_share)
         naive = E.baseline_forecast(rows, "lag_7", "seasonal_naive")
-        return naive.unionByName(global_boosted_forecast(spark, source_dir, holdout_days))
+        return naive.unionByName(global_boosted_forecast(spark, source_dir, holdout_days, min_share))
 
-    return materialized(spark, source_dir, f"global_long_{holdout_days}", build)
+    return materialized(spark, source_dir, f"global_long_{holdout_days}_{min_share}", build)
 
 
 def wide_evaluation(long: DataFrame) -> DataFrame:
@@ -111,8 +116,8 @@ def global_forecast_job(
     run_id = run_id or new_run_id()
     panel = PF.complete_daily_series(spark, source_dir)
     window = TS.steady_state_window(panel, min_share=min_share)
-    rows = PF.holdout_rows(spark, source_dir, holdout_days)
-    long = _global_long(spark, source_dir, holdout_days)
+    rows = PF.holdout_rows(spark, source_dir, holdout_days, min_share)
+    long = _global_long(spark, source_dir, holdout_days, min_share)
     evaluation = wide_evaluation(long)
     pooled = E.pooled_metrics(long)
     champion = E.global_champion(pooled, "gbt")
@@ -134,15 +139,11 @@ def global_forecast_job(
         "demand_anomalies",
         run_id,
     )
-    store.write(feature_importances(spark, source_dir, holdout_days), "forecast", "feature_importances", run_id)
+    store.write(feature_importances(spark, source_dir, holdout_days, min_share), "forecast", "feature_importances", run_id)
     store.write(PF.data_window(window, rows), "forecast", "forecast_window", run_id)
     return store.read("forecast", "forecast_eval")
 
 
-def global_champion_gbt(spark: SparkSession, source_dir: str, holdout_days: int = 21) -> DataFrame:
-    return E.global_champion(E.pooled_metrics(_global_long(spark, source_dir, holdout_days)), "gbt")
-
-
 def wide_eval_anomalies(spark: SparkSession, source_dir: str, holdout_days: int = 21) -> DataFrame:
     """Anomalies of the wide evaluation against the global champion's column."""
     long = _global_long(spark, source_dir, holdout_days)
@@ -169,7 +170,7 @@ def local_feature_frame(spark: SparkSession, source_dir: str, min_share: float =
         daily = local_daily_demand(spark, source_dir)
         return TS.demand_features(TS.trim_to_steady_state(daily, min_share=min_share))
 
-    return materialized(spark, source_dir, "local_features", build)
+    return materialized(spark, source_dir, f"local_features_{min_share}", build)
 
 
 def local_feature_table(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ reads it back.  This bounds plan size and planning time, lets a lost executor
 recompute from the last written stage instead of from the raw exports, and
 avoids recomputing the same cleaning for every mart.
 
-Stages are keyed by source folder and stage name for the lifetime of the
-Spark application; a new application recomputes them.
+A stage belongs to one state of the source folder: when files are added or
+replaced, the next query builds its stages anew.  Parameters that change a stage
+are part of its name.  A new application recomputes all stages.
 """
 
 from __future__ import annotations
@@ -20,22 +21,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.session import new_run_id, work_root
+from basketry.sources.raw import SOURCE_SCHEMAS
 
 _LOCK = threading.RLock()
-_PATHS: dict[tuple[str, str, str], str] = {}
+_PATHS: dict[tuple, str] = {}
 
 
 def _slug(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def stage_path(spark: SparkSession, source_dir: str, stage: str) -> str | None:
-    return _PATHS.get((spark.sparkContext.applicationId, source_dir.rstrip("/"), stage))
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """The source folder with each table's change time, size and number of files.
+
+    Adding, replacing or removing files changes it.  It costs a few calls to the
+    file system that holds the folder and reads no data.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for name in sorted(SOURCE_SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(root, f"{name}.parquet")
+        if files.exists(path):
+            held = files.getContentSummary(path)
+            tables.append((name, files.getFileStatus(path).getModificationTime(), held.getLength(), held.getFileCount()))
+    return spark.sparkContext.applicationId, source_dir.rstrip("/"), tuple(tables)
 
 
 def materialized(spark: SparkSession, source_dir: str, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read stage ``stage`` of ``source_dir``, writing it first if this application has not."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), stage)
+    """Read stage ``stage`` of ``source_dir``, writing it first if there is none for the folder's present state."""
+    key = (source_state(spark, source_dir), stage)
     with _LOCK:
         path = _PATHS.get(key)
         if path is None:

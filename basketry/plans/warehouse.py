@@ -65,13 +65,13 @@ def _all_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_line_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per line file: rows whose order id is absent from the order export, and all rows.
 
-    A left join against the *distinct* order ids marks orphans, so repeated
-    order rows never multiply lines; a NULL order id never matches.
+    Lines are counted by order first, so an id on very many lines, NULL for one, is a
+    single row in the left join against the distinct order ids.
     """
     order_ids = read_source(spark, source_dir, "shop_orders").select("order_id").distinct().withColumn("_hit", F.lit(True))
-    lines = _all_lines(spark, source_dir).join(order_ids, "order_id", "left")
-    counted = lines.groupBy("source_split").agg(
-        F.count_if(F.col("_hit").isNull()).alias("orphan_lines"), F.count(F.lit(1)).alias("lines")
+    by_order = _all_lines(spark, source_dir).groupBy("source_split", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = by_order.join(order_ids, "order_id", "left").groupBy("source_split").agg(
+        F.sum(F.when(F.col("_hit").isNull(), F.col("n"))).alias("orphan_lines"), F.sum("n").alias("lines")
     )
     splits = spark.createDataFrame([("prior",), ("train",)], "source_split string")
     return splits.join(counted, "source_split", "left").select(
@@ -105,7 +105,8 @@ def warehouse_validation_from(products: DataFrame, orders: DataFrame, lines: Dat
         F.count_if(F.col("_d").isNull()).alias("products_without_department"),
     )
     o = orders.agg(F.count_if(F.col("order_dow").isNull()).alias("null_order_dow"))
-    li = lines.join(order_ids, "order_id", "left").agg(F.count_if(F.col("_o").isNull()).alias("orphan_lines"))
+    by_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).join(order_ids, "order_id", "left")
+    li = by_order.agg(F.coalesce(F.sum(F.when(F.col("_o").isNull(), F.col("n"))), F.lit(0)).alias("orphan_lines"))
     m = p.crossJoin(o).crossJoin(li)
     names = ["null_product_names", "null_order_dow", "orphan_lines", "products_without_department"]
     return m.select(
