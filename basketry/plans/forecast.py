@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.operators import anomaly as A
 from basketry.operators import evaluation as E
 from basketry.operators import marts as M
+from basketry.operators import panels as PN
 from basketry.operators import timeseries as TS
 from basketry.plans.cleaning import cleaned_order_lines
 from basketry.plans.cleaning_sql import CLEAN_LAYER_CTES
@@ -138,6 +139,16 @@ def data_window(window: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
+def aisle_anomaly_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every aisle's demand against the mean of its seven previous days, in the steady range."""
+    return PN.aisle_anomaly_scan(M.aisle_daily_demand(cleaned_order_lines(spark, source_dir)), steady_state_window(spark, source_dir))
+
+
+def product_forecast_tournament(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both baselines on every product, ranked by how much the product needs a learned model."""
+    return PN.product_forecast_tournament(M.product_daily_demand(cleaned_order_lines(spark, source_dir)), steady_state_window(spark, source_dir))
+
+
 # -- anomaly scans over the champion evaluation -----------------------------
 
 

@@ -9,19 +9,26 @@ the last good version.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import anomaly as A
 from basketry.operators import marts as M
 from basketry.operators import quality as Q
+from basketry.plans import forecast as PF
 from basketry.plans import models as PML
 from basketry.plans.cleaning import build_clean_layer_frames, entity_counts
 from basketry.plans.quality import quarantine_summary_from, silver_checks_from
 from basketry.plans.warehouse import default_store, land_raw_sources
 from basketry.session import new_run_id
-from basketry.sources.store import TableNotFoundError, TableStore
+from basketry.sources.store import TableStore
+
+LOG = logging.getLogger(__name__)
 
+# Layer and name of the evaluation table.
+EVALUATION = ("forecast", "champion_evaluation")
 CLEAN_TABLES = ("departments", "aisles", "products", "orders", "order_lines", "quarantine")
 MART_TABLES = (
     "department_daily_demand",
@@ -166,15 +173,19 @@ def build_marts(
 # -- monitor ---------------------------------------------------------------------------
 
 
-def evaluation_readiness_from(store: TableStore, layer: str = "forecast", table: str = "forecast_eval") -> DataFrame:
+def publish_evaluation(spark: SparkSession, source_dir: str, store: TableStore) -> None:
+    """Store the champions' hold-out rows, the one table that readiness, scan and alerts go by."""
+    store.write(PF.champion_holdout_rows(spark, source_dir), *EVALUATION, new_run_id())
+
+
+def evaluation_readiness_from(store: TableStore) -> DataFrame:
     """Whether the evaluation table exists and has rows, with its size and latest day."""
     spark = store.spark
-    if not store.exists(layer, table):
+    if not store.exists(*EVALUATION):
         return spark.createDataFrame([(False, 0, None)], "table_exists boolean, rows bigint, last_ds date").select(
             "*", F.lit(False).alias("ready"), F.current_timestamp().alias("checked_at")
         )
-    ev = store.read(layer, table)
-    return ev.agg(F.count(F.lit(1)).alias("rows"), F.max("ds").alias("last_ds")).select(
+    return store.read(*EVALUATION).agg(F.count(F.lit(1)).alias("rows"), F.max("ds").alias("last_ds")).select(
         F.lit(True).alias("table_exists"),
         "rows",
         "last_ds",
@@ -184,26 +195,29 @@ def evaluation_readiness_from(store: TableStore, layer: str = "forecast", table:
 
 
 def evaluation_readiness(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Readiness of the evaluation written by the global forecast job for this source folder."""
-    store = store or default_store(spark)
-    PML.global_forecast_job(spark, source_dir, store)
+    """Readiness of the evaluation table in ``store``.
+
+    Without a store the evaluation of ``source_dir`` is published to the default
+    one first; with a store nothing is built.
+    """
+    if store is None:
+        store = default_store(spark)
+        publish_evaluation(spark, source_dir, store)
     return evaluation_readiness_from(store)
 
 
 def alert_monitor(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Check readiness, scan the champion evaluation, emit and store HIGH alerts of latest days."""
-    store = store or default_store(spark)
-    empty = spark.createDataFrame([], "department string, ds date, deviation_pct double, message string")
-    try:
-        PML.local_model_tournament(spark, source_dir, store)
-    except TableNotFoundError:
-        return empty
-    ready = evaluation_readiness_from(store, "local", "department_forecast_evaluation").first()
+    """Scan the stored evaluation and store an alert for each department whose latest day is HIGH.
+
+    Readiness comes first: without evaluation rows the reason is logged and there are no
+    alerts.  ``store`` is taken as in :func:`evaluation_readiness`.
+    """
+    ready = evaluation_readiness(spark, source_dir, store).first()
     if not ready["ready"]:
-        return empty
-    scan = A.score(store.read("local", "department_forecast_evaluation"))
-    run_id = new_run_id()
-    store.write(scan, "monitor", "anomaly_scan", run_id)
+        LOG.warning("no alert scan: the evaluation table %s", "is empty" if ready["table_exists"] else "doesn't exist")
+        return spark.createDataFrame([], "department string, ds date, deviation_pct double, message string")
+    store, run_id = store or default_store(spark), new_run_id()
+    store.write(A.score(store.read(*EVALUATION)), "monitor", "anomaly_scan", run_id)
     alerts = A.high_alerts(A.latest_per_department(store.read("monitor", "anomaly_scan")))
     store.write(alerts, "monitor", "alerts", run_id)
     return store.read("monitor", "alerts").select("department", "ds", "deviation_pct", "message")
@@ -258,6 +272,7 @@ def full_refresh_run(
         try:
             statuses.append((stage, "succeeded", run(stage)))
         except Exception:
+            LOG.exception("stage %s failed", stage)
             failed = True
             statuses.append((stage, "failed", 0))
     return spark.createDataFrame(statuses, "stage string, status string, tables_written int")

@@ -81,9 +81,9 @@ class TableStore:
 
     # -- reading -----------------------------------------------------------
     def current_run(self, layer: str, name: str) -> str | None:
-        # An empty append creates the table's publish log if it is new, so the
-        # read below never fails on a missing path.
-        self.spark.createDataFrame([], _PUBLISH_SCHEMA).write.mode("append").json(self._log_path(layer, name))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._log_path(layer, name))
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return None
         log = self.spark.read.schema(_PUBLISH_SCHEMA).json(self._log_path(layer, name))
         row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
         return None if row is None else row["run_id"]
