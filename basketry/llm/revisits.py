@@ -12,7 +12,7 @@ from basketry.sources.scratch import stored
 KEPT_FIELDS = ("connection", "content-encoding", "content-length", "content-md5", "content-range", "content-type", "transfer-encoding")
 
 
-def canonical_url(url: Column) -> Column:
+def canonical_url(url: Column | str) -> Column:
     """One form for the addresses of one page: no scheme, user part, leading www, default port, fragment or trailing slash; host in lower case."""
     bare = F.regexp_replace(F.trim(url), r"#.*$|^(?i:https?)://(?:[^/@?#]*@)?(?i:www\d*\.)?", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r":(80|443)$", "")
