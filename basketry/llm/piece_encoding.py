@@ -16,7 +16,7 @@ SPACE = "▁"
 LETTER = "[^\\W\\d_\xb9\xb2\xb3]"
 #: Stretches that begin where a space follows something else, or where letters and other signs meet.
 STRETCH = re.compile(f" *{LETTER}+| *(?:(?!{LETTER})[^ ])+| +")
-#: Each Python worker remembers the encodings of stretches of so many characters in all.
+#: After stretches of so many characters, a Python worker forgets those that it hasn't met since as many before.
 REMEMBERED = 4_000_000
 #: Up to so many symbols, looking through the whole agenda is quicker than keeping it as a heap.
 SHORT = 40
@@ -44,6 +44,7 @@ class PieceCodec:
         #: Where every piece lies within one stretch, merges never leave it either.
         self.splits = all(len(STRETCH.findall(text)) == 1 for text in self.texts.values())
         self.known: dict[str, tuple[int, str, str]] = {}
+        self.older: dict[str, tuple[int, str, str]] = {}
         self.held = 0
         probe = "A  béﬁ \n一"
         if len(self.bytes) != 256 or sp.decode(sp.encode(probe)) != probe or self.encode(probe) != sp.encode(probe):
@@ -117,11 +118,12 @@ class PieceCodec:
 
     def learn(self, stretches: set[str]) -> None:
         """Encode stretches and check them against the library; their ids, as text, and decoded form are remembered."""
-        new = [s for s in stretches if s not in self.known]
         if self.held > REMEMBERED:
-            self.known.clear()
-            self.held, new = 0, list(stretches)
-        self.held += sum(map(len, new))
+            self.older, self.known, self.held = self.known, {}, 0
+        missing = stretches - self.known.keys()
+        self.held += sum(map(len, missing))
+        self.known.update((s, self.older[s]) for s in missing if s in self.older)
+        new = [s for s in missing if s not in self.known]
         spaced = [s for s in new if s[0] == " "]  # the library adds a leading space itself
         theirs = dict(zip(spaced, self.library.encode([s[1:] for s in spaced], num_threads=1)))
         for s in new:
