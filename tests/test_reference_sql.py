@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import cleaning, cleaning_sql, forecast, marts, quality, warehouse
+from basketry.plans import cleaning, cleaning_sql, diagnostics, forecast, marts, quality, warehouse
 
 from conftest import assert_same_rows, run_duckdb
 
@@ -57,6 +57,9 @@ CASES = [
     (forecast.latest_status_per_department, forecast.LATEST_STATUS_PER_DEPARTMENT_SQL),
     (forecast.department_forecast_delta, forecast.DEPARTMENT_FORECAST_DELTA_SQL),
     (forecast.actual_forecast_long, forecast.ACTUAL_FORECAST_LONG_SQL),
+    (diagnostics.noise_adjusted_anomalies, diagnostics.NOISE_ADJUSTED_ANOMALIES_SQL),
+    (diagnostics.horizon_backtest, diagnostics.HORIZON_BACKTEST_SQL),
+    (diagnostics.anomaly_root_causes, diagnostics.ANOMALY_ROOT_CAUSES_SQL),
     (quality.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     (warehouse.table_row_counts, warehouse.TABLE_ROW_COUNTS_SQL),
     (warehouse.orphan_line_count, warehouse.ORPHAN_LINE_COUNT_SQL),
