@@ -20,9 +20,10 @@ from basketry.operators import quality as Q
 from basketry.plans import forecast as PF
 from basketry.plans import models as PML
 from basketry.plans.cleaning import build_clean_layer_frames, entity_counts
-from basketry.plans.quality import quarantine_summary_from, silver_checks_from
+from basketry.plans.quality import quarantine_summary_from, silver_checks_from, stored_silver_checks
 from basketry.plans.warehouse import default_store, land_raw_sources
-from basketry.session import new_run_id
+from basketry.session import new_run_id, work_root
+from basketry.sources.raw import SOURCES
 from basketry.sources.store import TableStore
 
 LOG = logging.getLogger(__name__)
@@ -42,6 +43,11 @@ MART_TABLES = (
 )
 
 
+# What marts and forecasts need of the earlier stages, and the forecast tables that they leave.
+RESUMED_FROM = (("clean", "orders"), ("clean", "order_lines"))
+FORECAST_TABLES = ("forecast_eval", "demand_anomalies", "forecast_metrics")
+
+
 class QualityGateError(RuntimeError):
     """One or more error-severity checks failed; the message names all of them."""
 
@@ -101,14 +107,25 @@ def quality_gate(
     Results are appended to the check history before anything is raised; a
     FAIL raises :class:`QualityGateError` naming every failed error check.
     """
-    store = store or default_store(spark)
     run_id = run_id or new_run_id()
     layer = build_clean_layer_frames(spark, source_dir)
-    results = silver_checks_from(layer, min_orders, max_quarantine_pct).withColumns(
-        {"run_id": F.lit(run_id), "checked_at": F.current_timestamp()}
-    )
+    checks = silver_checks_from(layer, min_orders, max_quarantine_pct)
+    return _pass_or_stop(store or default_store(spark), run_id, checks, layer.quarantine(run_id), raise_on_fail)
+
+
+def stored_quality_gate(
+    store: TableStore, min_orders: int = 3_000_000, max_quarantine_pct: float = 0.1, run_id: str | None = None, raise_on_fail: bool = True
+) -> DataFrame:
+    """:func:`quality_gate` over the tables that landing and cleaning have stored."""
+    store.require(*[("raw", name) for name in SOURCES], *[("clean", name) for name in CLEAN_TABLES])
+    checks = stored_silver_checks(store, min_orders, max_quarantine_pct)
+    return _pass_or_stop(store, run_id or new_run_id(), checks, store.read("clean", "quarantine"), raise_on_fail)
+
+
+def _pass_or_stop(store: TableStore, run_id: str, checks: DataFrame, quarantine: DataFrame, raise_on_fail: bool) -> DataFrame:
+    results = checks.withColumns({"run_id": F.lit(run_id), "checked_at": F.current_timestamp()})
     store.append(results, "quality", "check_history")
-    store.write(quarantine_summary_from(layer.quarantine(run_id), run_id), "quality", "quarantine_summary", run_id)
+    store.write(quarantine_summary_from(quarantine, run_id), "quality", "quarantine_summary", run_id)
     recorded = store.read_history("quality", "check_history").filter(F.col("run_id") == run_id)
     status = Q.gate_status(recorded)
     verdict = status.first()
@@ -133,10 +150,18 @@ def build_marts(
     spark: SparkSession, source_dir: str, store: TableStore | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Stage the eight marts, run and record the gold checks, publish only if they pass."""
-    store = store or default_store(spark)
-    run_id = run_id or new_run_id()
     layer = build_clean_layer_frames(spark, source_dir)
-    lines, orders = layer.order_lines.kept, layer.kept_orders
+    return _publish_marts(layer.order_lines.kept, layer.kept_orders, store or default_store(spark), run_id or new_run_id())
+
+
+def build_stored_marts(store: TableStore, run_id: str | None = None) -> DataFrame:
+    """:func:`build_marts` from the stored cleaned tables, without the source exports."""
+    store.require(*RESUMED_FROM)
+    return _publish_marts(store.read("clean", "order_lines"), store.read("clean", "orders"), store, run_id or new_run_id())
+
+
+def _publish_marts(lines: DataFrame, orders: DataFrame, store: TableStore, run_id: str) -> DataFrame:
+    spark = store.spark
     frames = {
         "department_daily_demand": M.department_daily_demand(lines),
         "department_kpis": M.department_kpis(lines),
@@ -239,9 +264,10 @@ def full_refresh_run(
 ) -> DataFrame:
     """Run land, clean, gate, marts and forecast in order, one status row per stage.
 
-    A failing stage stops the run and later stages are skipped.  Every stage
-    reads its inputs from the source folder or from earlier stages' stored
-    tables, so ``task=<stage>`` resumes from a failed stage.
+    A failing stage stops the run and later stages are skipped.  Landing and
+    cleaning read the source folder, the later stages only what these have stored,
+    so ``task=<stage>`` resumes from a failed stage, also in another application
+    that uses the same store.
     """
     store = store or default_store(spark)
     if task != "all" and task not in STAGES:
@@ -254,11 +280,12 @@ def full_refresh_run(
         if stage == "clean":
             return build_clean_layer(spark, source_dir, store, run_id).count()
         if stage == "gate":
-            quality_gate(spark, source_dir, min_orders, max_quarantine_pct, store, run_id)
+            stored_quality_gate(store, min_orders, max_quarantine_pct, run_id)
             return 2
         if stage == "marts":
-            return build_marts(spark, source_dir, store, run_id).count()
-        PML.global_forecast_job(spark, source_dir, store, holdout_days, run_id=run_id)
+            return build_stored_marts(store, run_id).count()
+        store.require(*RESUMED_FROM)
+        PML.forecast_stored_lines(store, holdout_days, run_id=run_id)
         return 5
 
     statuses: list[tuple[str, str, int]] = []
@@ -276,3 +303,27 @@ def full_refresh_run(
             failed = True
             statuses.append((stage, "failed", 0))
     return spark.createDataFrame(statuses, "stage string, status string, tables_written int")
+
+
+def resume_run(store: TableStore, holdout_days: int = 21) -> DataFrame:
+    """Go on after the quality gate: build marts and forecasts from the stored cleaned tables alone.
+
+    For use once someone has accepted the gate's verdict.  Nothing is landed or
+    cleaned again, and the check history stays.  Missing tables fail the job before
+    anything is written.  Returns the rows of each table written.
+    """
+    store.require(*RESUMED_FROM)
+    run_id = new_run_id()
+    marts = build_stored_marts(store, run_id)
+    PML.forecast_stored_lines(store, holdout_days, run_id=run_id)
+    return marts.unionByName(_counts(store.spark, [(name, store.read("forecast", name).count()) for name in FORECAST_TABLES]))
+
+
+def resume_stopped_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land, clean and judge the exports in this session, then finish the run in a new one."""
+    store, run_id = TableStore(spark, f"{work_root(spark)}/stopped-{new_run_id()}"), new_run_id()
+    land_raw_sources(spark, source_dir, store, run_id)
+    build_clean_layer(spark, source_dir, store, run_id)
+    stored_quality_gate(store, run_id=run_id, raise_on_fail=False)
+    written = resume_run(TableStore(spark.newSession(), store.root)).collect()
+    return _counts(spark, [tuple(row) for row in written])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import anomaly as A
 from basketry.operators import evaluation as E
+from basketry.operators import marts as M
 from basketry.operators import models as ML
 from basketry.operators import timeseries as TS
 from basketry.plans import forecast as PF
@@ -21,6 +22,7 @@ from basketry.plans.cleaning import build_clean_layer_frames, random_anchor_orde
 from basketry.plans.stages import materialized, source_state
 from basketry.plans.warehouse import default_store
 from basketry.session import new_run_id
+from basketry.sources.scratch import stored
 from basketry.sources.store import TableStore
 
 _MODEL_LOCK = threading.RLock()
@@ -112,12 +114,29 @@ def global_forecast_job(
     ``feature_importances`` and ``forecast_window``; returns the evaluation.
     Raises ``NotEnoughHistoryError`` when a side of the hold-out is empty.
     """
-    store = store or default_store(spark)
-    run_id = run_id or new_run_id()
-    panel = PF.complete_daily_series(spark, source_dir)
-    window = TS.steady_state_window(panel, min_share=min_share)
+    window = TS.steady_state_window(PF.complete_daily_series(spark, source_dir), min_share=min_share)
     rows = PF.holdout_rows(spark, source_dir, holdout_days, min_share)
     long = _global_long(spark, source_dir, holdout_days, min_share)
+    importances = feature_importances(spark, source_dir, holdout_days, min_share)
+    return _write_forecast(store or default_store(spark), run_id or new_run_id(), window, rows, long, importances)
+
+
+def forecast_stored_lines(store: TableStore, holdout_days: int = 21, min_share: float = 0.5, run_id: str | None = None) -> DataFrame:
+    """:func:`global_forecast_job` from the stored cleaned lines, without the source exports."""
+    daily = M.department_daily_demand(store.read("clean", "order_lines")).select("ds", "department", "items")
+    panel = stored(TS.complete_daily_series(daily), "panel")
+    window = TS.steady_state_window(panel, min_share=min_share)
+    rows = TS.holdout_split(stored(TS.demand_features(TS.trim_to_window(panel, window)), "features"), holdout_days)
+    train = in_training_order(rows.filter("split = 'train'")).cache()
+    model = ML.fit_global_gbt(train)
+    train.unpersist()
+    naive = E.baseline_forecast(rows, "lag_7", "seasonal_naive")
+    long = stored(naive.unionByName(ML.global_gbt_forecast(model, rows.filter("split = 'test'"))), "evaluation")
+    return _write_forecast(store, run_id or new_run_id(), window, rows, long, ML.feature_importances(model, store.spark))
+
+
+def _write_forecast(store: TableStore, run_id: str, window: DataFrame, rows: DataFrame, long: DataFrame, importances: DataFrame) -> DataFrame:
+    """Write the five forecast tables and return the evaluation."""
     evaluation = wide_evaluation(long)
     pooled = E.pooled_metrics(long)
     champion = E.global_champion(pooled, "gbt")
@@ -139,7 +158,7 @@ def global_forecast_job(
         "demand_anomalies",
         run_id,
     )
-    store.write(feature_importances(spark, source_dir, holdout_days, min_share), "forecast", "feature_importances", run_id)
+    store.write(importances, "forecast", "feature_importances", run_id)
     store.write(PF.data_window(window, rows), "forecast", "forecast_window", run_id)
     return store.read("forecast", "forecast_eval")
 

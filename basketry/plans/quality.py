@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from basketry.operators import quality as Q
 from basketry.plans.cleaning import CleanLayer, build_clean_layer_frames, entity_counts
 from basketry.plans.cleaning_sql import CLEAN_LAYER_CTES
 from basketry.session import new_run_id
+from basketry.sources.store import TableStore
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,6 +35,22 @@ def silver_checks_from(layer: CleanLayer, min_orders: int = 3_000_000, max_quara
     )
 
 
+def stored_silver_checks(store: TableStore, min_orders: int = 3_000_000, max_quarantine_pct: float = 0.1) -> DataFrame:
+    """The checks of the cleaned layer from the landed, cleaned and quarantined tables of a store."""
+    raw = {"orders": ["shop_orders"], "order_lines": ["order_lines_prior", "order_lines_train"]}
+    clean = {e: store.read("clean", e) for e in ("departments", "aisles", "products", "orders", "order_lines")}
+    tables = [(e, "raw", store.read("raw", t)) for e in clean for t in raw.get(e, [e])]
+    tables += [(e, "kept", df) for e, df in clean.items()]
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(e).alias("entity"), F.lit(side).alias("side"), "n") for e, side, df in tables]
+    parts.append(store.read("clean", "quarantine").select("entity", F.lit("quarantined").alias("side"), F.lit(1).cast("long").alias("n")))
+    rows = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col("n"))), F.lit(0)).alias(side)
+    counts = reduce(DataFrame.unionByName, parts).groupBy("entity").agg(rows("raw"), rows("kept"), rows("quarantined"))
+    return Q.silver_checks(
+        counts, clean["orders"], clean["order_lines"], clean["departments"], clean["aisles"],
+        min_orders=min_orders, max_quarantine_pct=max_quarantine_pct,
+    )
+
+
 def silver_checks(
     spark: SparkSession, source_dir: str, min_orders: int = 3_000_000, max_quarantine_pct: float = 0.1
 ) -> DataFrame:

@@ -13,8 +13,11 @@ from basketry.sources.store import TableStore
 
 
 def default_store(spark: SparkSession) -> TableStore:
-    """The table store under the session's shared work folder."""
-    return TableStore(spark, f"{work_root(spark)}/warehouse")
+    """The table store at ``spark.basketry.store``, where later applications find its tables.
+
+    Without that setting it lies in the application's own part of the shared work folder.
+    """
+    return TableStore(spark, spark.conf.get("spark.basketry.store", None) or f"{work_root(spark)}/warehouse")
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple[str, int | None]], name_col: str) -> DataFrame:

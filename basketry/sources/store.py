@@ -91,6 +91,12 @@ class TableStore:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_run(layer, name) is not None
 
+    def require(self, *tables: tuple[str, str]) -> None:
+        """Fail with one error naming every (layer, name) that has no published version."""
+        absent = [f"{layer}.{name}" for layer, name in tables if not self.exists(layer, name)]
+        if absent:
+            raise TableNotFoundError(f"no published version under {self.root}: {', '.join(absent)}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         run_id = self.current_run(layer, name)
         if run_id is None:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import jobs as J
-from basketry.sources.store import TableStore
+from basketry.plans import marts
+from basketry.sources.store import TableNotFoundError, TableStore
 
 
 def test_gate_records_results_before_raising(spark, small_dir, tmp_path):
@@ -46,3 +47,38 @@ def test_marts_publish_after_gold_checks(spark, small_dir, tmp_path):
     gold = store.read_history("quality", "check_history").filter(F.col("run_id") == "m1")
     assert gold.count() == 5 and gold.filter(~F.col("passed")).count() == 0
     assert store.read("marts", "department_kpis").count() == counts["department_kpis"]
+
+
+def test_a_stopped_run_goes_on_from_its_stored_tables(spark, small_dir, tmp_path, monkeypatch):
+    from basketry.operators import models as ML
+
+    fit = ML.fit_global_gbt
+    monkeypatch.setattr(ML, "fit_global_gbt", lambda train: fit(train, n_trees=3))  # the rows don't depend on the trees
+    store = TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(TableNotFoundError, match="clean.orders, clean.order_lines"):
+        J.resume_run(store)
+    first = J.full_refresh_run(spark, small_dir, min_orders=10_000_000, store=store)
+    assert [r["status"] for r in first.collect()] == ["succeeded", "succeeded", "failed", "skipped", "skipped"]
+
+    later = TableStore(spark.newSession(), store.root)
+    rows = {r["table_name"]: r["rows"] for r in J.resume_run(later).collect()}
+    departments = store.read("marts", "department_kpis").count()
+    assert rows["department_kpis"] == departments
+    assert rows["forecast_eval"] == rows["demand_anomalies"] == 21 * departments
+    assert rows["forecast_metrics"] == 2 * (departments + 1)
+    unbroken = marts.department_kpis(spark, small_dir)
+    assert store.read("marts", "department_kpis").exceptAll(unbroken).count() == 0
+    assert store.read_history("quality", "check_history").filter("not passed").count() > 0
+    # Any stage after cleaning runs alone, without the exports.
+    alone = J.full_refresh_run(later.spark, str(tmp_path / "gone"), task="marts", store=later).first()
+    assert (alone["status"], alone["tables_written"]) == ("succeeded", 8)
+
+
+def test_stored_gate_equals_the_gate_over_the_exports(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    J.land_raw_sources(spark, small_dir, store)
+    J.build_clean_layer(spark, small_dir, store)
+    J.stored_quality_gate(store, min_orders=100, run_id="stored", raise_on_fail=False)
+    J.quality_gate(spark, small_dir, min_orders=100, store=store, run_id="direct", raise_on_fail=False)
+    results = lambda run: store.read_history("quality", "check_history").filter(F.col("run_id") == run).drop("run_id", "checked_at")
+    assert sorted(map(repr, results("stored").collect())) == sorted(map(repr, results("direct").collect()))
