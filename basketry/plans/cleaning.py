@@ -6,6 +6,7 @@ All functions taking ``(spark, source_dir)`` read the six exports under
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +56,28 @@ def build_clean_layer_frames(spark: SparkSession, source_dir: str, materialize:
 
 
 def _build_layer(spark: SparkSession, source_dir: str, materialize: bool) -> CleanLayer:
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return materialized(spark, source_dir, name, lambda: df) if materialize else df
+
+    return clean_layer(lambda name: read_source(spark, source_dir, name), keep)
+
+
+def clean_layer(read: Callable[[str], DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> CleanLayer:
+    """Clean the raw tables that ``read`` returns by name; ``keep`` stores a stage's rows and reads them back."""
 
     def stage(name: str, c: C.Cleaned) -> C.Cleaned:
-        return c.rebase(materialized(spark, source_dir, f"flagged_{name}", lambda: c.flagged)) if materialize else c
+        return c.rebase(keep(f"flagged_{name}", c.flagged))
 
-    departments = stage("departments", C.clean_departments(read_source(spark, source_dir, "departments")))
-    aisles = stage("aisles", C.clean_aisles(read_source(spark, source_dir, "aisles")))
-    products = stage(
-        "products", C.clean_products(read_source(spark, source_dir, "products"), departments.kept, aisles.kept)
-    )
-    orders = stage("orders", C.clean_orders(read_source(spark, source_dir, "shop_orders")))
-    kept_orders = materialized(spark, source_dir, "kept_orders", lambda: orders.kept) if materialize else orders.kept
+    departments = stage("departments", C.clean_departments(read("departments")))
+    aisles = stage("aisles", C.clean_aisles(read("aisles")))
+    products = stage("products", C.clean_products(read("products"), departments.kept, aisles.kept))
+    orders = stage("orders", C.clean_orders(read("shop_orders")))
+    kept_orders = keep("kept_orders", orders.kept)
     lines = stage(
         "order_lines",
         C.clean_order_lines(
-            read_source(spark, source_dir, "order_lines_prior"),
-            read_source(spark, source_dir, "order_lines_train"),
+            read("order_lines_prior"),
+            read("order_lines_train"),
             kept_orders,
             products.kept,
         ),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.sources.raw import SOURCE_SCHEMAS, SourceSchemaError
+from basketry.sources.raw import SOURCE_SCHEMAS, TEXT, UNREADABLE, SourceSchemaError, data_columns
 
 
 def text_schema(name: str) -> T.StructType:
@@ -23,9 +23,11 @@ def text_schema(name: str) -> T.StructType:
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export as text; a header that differs from the declaration fails.
 
-    Short rows are padded with NULLs (permissive mode).  The header is
-    compared on the driver from the first line only, so no job scans the
-    data before the load.
+    Values come as they are, with line breaks and outer spaces; an empty field is
+    NULL, two quotes are the empty text, and short rows are padded with NULLs.  The first
+    file's header is compared at once, those of the others when they are read.
+    Values may hold line breaks, so a file is read by one task: exports are split by
+    being written as many files.
     """
     schema = text_schema(name)
     first = spark.read.option("header", False).csv(path).limit(1).collect()
@@ -35,6 +37,11 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        # What stands for an empty field until it becomes NULL; it must differ from the empty text.
+        .option("nullValue", "\x00")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -70,13 +77,15 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def invalid_type_rules(name: str) -> list[tuple[str, Column]]:
-    """``invalid_type:<col>``: the raw text is not blank but did not parse."""
-    rules = []
-    for f in SOURCE_SCHEMAS[name].fields:
-        if isinstance(f.dataType, T.StringType):
-            continue
-        raw = F.col(f"_raw_{f.name}")
-        blank = raw.isNull() | (F.trim(raw) == "")
-        rules.append((f"invalid_type:{f.name}", ~blank & F.col(f.name).isNull()))
-    return rules
+def parsed(text: DataFrame, name: str) -> DataFrame:
+    """The declared columns with their types, ready for cleaning, beside the text that they come from.
+
+    ``_unreadable`` names the columns whose text isn't blank but can't be held by their type.
+    """
+    columns = data_columns(name)
+    unreadable = [F.when(F.col(c).isNull() & (F.trim(f"_raw_{c}") != ""), F.lit(c)) for c in columns if SOURCE_SCHEMAS[name][c].dataType != T.StringType()]
+    return typed(text, name).select(
+        *SOURCE_SCHEMAS[name].fieldNames(),
+        F.to_json(F.struct(*[F.col(f"_raw_{c}").alias(c) for c in columns])).alias(TEXT),
+        F.array_compact(F.array(*unreadable)).alias(UNREADABLE),
+    )

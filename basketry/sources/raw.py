@@ -58,6 +58,9 @@ SOURCES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 # Columns that describe how a row landed rather than what it says.
 LINEAGE_COLUMNS = ("source_file", "ingested_at")
 
+# Rows parsed from text also carry the text, as JSON, and the names of the columns that couldn't be read.
+TEXT, UNREADABLE = "_text", "_unreadable"
+
 
 class MissingSourcesError(FileNotFoundError):
     """One or more raw exports are absent; the message names all of them."""
@@ -127,7 +130,7 @@ def order_lines_union(prior: DataFrame, train: DataFrame) -> DataFrame:
     """Both line files as one set, each row tagged with its file's split."""
     cols = ["order_id", "product_id", "add_to_cart_order", "reordered"]
     tagged = [
-        df.select(*cols, F.lit(split).alias("source_split"), "source_file", "ingested_at")
+        df.select(*cols, F.lit(split).alias("source_split"), "source_file", "ingested_at", *[c for c in (TEXT, UNREADABLE) if c in df.columns])
         for split, df in (("prior", prior), ("train", train))
     ]
     return tagged[0].unionByName(tagged[1])
