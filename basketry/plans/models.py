@@ -49,6 +49,18 @@ def per_series_boosted_forecast(spark: SparkSession, source_dir: str) -> DataFra
     return ML.boosted_series_forecast(_chronological_rows(spark, source_dir))
 
 
+def future_demand_plan(spark: SparkSession, source_dir: str, horizon: int = 21) -> DataFrame:
+    """Each department's demand on the days after the data end, by the model that did best on the last known days.
+
+    Raises ``NotEnoughHistoryError`` when the steady range is shorter than ``horizon`` + 15 days.
+    """
+    panel = PF.trim_to_steady_state(spark, source_dir)
+    shortest = panel.groupBy("department").count().agg(F.min("count")).first()[0] or 0
+    if shortest < horizon + 15:
+        raise TS.NotEnoughHistoryError(f"Not enough history: {shortest} days, a plan of {horizon} days needs {horizon + 15}")
+    return ML.demand_plan(panel, horizon)
+
+
 # -- the global boosted model ------------------------------------------------------
 
 
