@@ -1,6 +1,6 @@
 """Keep the cleaned orders, the wide line table and daily demand current from landing files.
 
-Three ``foreachBatch`` handlers share one state folder (see :class:`CommitLog`):
+Two ``foreachBatch`` handlers share one state folder (see :class:`CommitLog`):
 
 * orders: each batch's rows are checked with the order row rules; rejects are
   appended to the quarantine, valid versions to the version log.  For the
@@ -10,11 +10,14 @@ Three ``foreachBatch`` handlers share one state folder (see :class:`CommitLog`):
 * lines: the same for lines keyed by (order, product); a line whose order is
   not known yet is held, not quarantined, and is re-evaluated whenever its
   order changes.
-* demand: daily (date, department) counts are recomputed only for the keys
-  that a batch touched, from the current line table.
+
+Both keep daily demand: the old lines of the touched orders are subtracted and
+the new ones added.  Orders lie in buckets by customer, lines and versions by
+order, and a batch reads and rewrites only the buckets that it touches.
 
 After all input is read the tables equal the batch jobs' results regardless
-of how the input was cut into batches.
+of how the input was cut into batches.  Run one handler at a time on a state
+folder: both rewrite the line table.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from basketry.operators import cleaning as C
 from basketry.operators import marts as M
 from basketry.operators.dates import add_order_dates
 from basketry.sources.raw import SOURCE_SCHEMAS, data_columns
+from basketry.sources.scratch import stored
 from basketry.streaming.log import CommitLog
 
 ORDER_VERSION_SCHEMA = T.StructType(
@@ -76,152 +80,121 @@ DEMAND_SCHEMA = T.StructType(
 )
 
 
+LINE_KEYS = ("order_id", "product_id", "add_to_cart_order", "reordered")
+
+
 class DemandState:
     """The incrementally maintained tables under one shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str, products: DataFrame):
-        self.spark = spark
-        self.log = CommitLog(spark, root)
+    def __init__(self, spark: SparkSession, root: str, products: DataFrame, buckets: int = 64):
+        self.log = CommitLog(spark, root, buckets)
         self.products = products
 
     # -- readers ---------------------------------------------------------------
     def orders(self) -> DataFrame:
-        return self.log.read_latest("orders", ORDER_SCHEMA)
+        return self.log.current("orders", ORDER_SCHEMA)
 
     def lines(self) -> DataFrame:
-        return self._lines()
-
-    def _lines(self) -> DataFrame:
-        return self.log.read_latest("order_lines", _line_schema())
+        return self.log.current("order_lines", _line_schema())
 
     def demand(self) -> DataFrame:
-        return self.log.read_latest("daily_demand", DEMAND_SCHEMA)
+        return self.log.current("daily_demand", DEMAND_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        """Rule rejects as they arrived plus duplicates derived from all versions seen."""
-        rejects = self.log.read_all("quarantine", QUARANTINE_SCHEMA)
-        versions = self.log.read_all("order_versions", ORDER_VERSION_SCHEMA).withColumn(
-            C.REASON, F.lit(None).cast("string")
-        )
-        dup_orders = C.Cleaned(
-            "orders", C.flag_order_duplicates(versions), C.keep_orders, tuple(data_columns("shop_orders")), True
-        ).quarantine("stream")
-        line_versions = self.log.read_all("line_versions", LINE_VERSION_SCHEMA).withColumn(
-            C.REASON, F.lit(None).cast("string")
-        )
-        dup_lines = C.Cleaned(
-            "order_lines",
-            C.flag_line_duplicates(line_versions),
-            C.keep_order_lines,
-            ("order_id", "product_id", "add_to_cart_order", "reordered"),
-            True,
-        ).quarantine("stream")
-        held = self._held_lines()
-        return rejects.unionByName(dup_orders).unionByName(dup_lines).unionByName(held)
-
-    def _held_lines(self) -> DataFrame:
-        """Lines still without a kept order or product after all input: orphans."""
-        versions = C.flag_line_duplicates(
-            self.log.read_all("line_versions", LINE_VERSION_SCHEMA).withColumn(C.REASON, F.lit(None).cast("string"))
-        ).filter(F.col(C.REASON).isNull())
-        flagged = C.attach_line_parents(versions, self.orders(), self.products)
-        return C.Cleaned(
-            "order_lines", flagged.filter(F.col(C.REASON).isNotNull()), C.keep_order_lines,
-            ("order_id", "product_id", "add_to_cart_order", "reordered"), True,
-        ).quarantine("stream")
+        """Rule rejects as they arrived, duplicates among all versions seen, and lines still without a parent."""
+        orders = C.flag_order_duplicates(_unjudged(self.log.added("order_versions", ORDER_VERSION_SCHEMA)))
+        lines = C.flag_line_duplicates(_unjudged(self.log.added("line_versions", LINE_VERSION_SCHEMA)))
+        held = C.attach_line_parents(lines.where(F.col(C.REASON).isNull()), self.orders(), self.products)
+        late = [
+            C.Cleaned("orders", orders, C.keep_orders, tuple(data_columns("shop_orders")), True),
+            C.Cleaned("order_lines", lines, C.keep_order_lines, LINE_KEYS, True),
+            C.Cleaned("order_lines", held.where(F.col(C.REASON).isNotNull()), C.keep_order_lines, LINE_KEYS, True),
+        ]
+        rejects = self.log.added("quarantine", QUARANTINE_SCHEMA)
+        for part in late:
+            rejects = rejects.unionByName(part.quarantine("stream"))
+        return rejects
 
     # -- handlers --------------------------------------------------------------
-    def _reject(self, flagged: DataFrame, entity: str, raw_cols: tuple[str, ...], stream: str, batch_id: int) -> str:
-        path = self.log.new_path("quarantine", stream, batch_id)
-        C.Cleaned(entity, flagged, lambda f: f, raw_cols, True).quarantine(f"{stream}-{batch_id}").write.parquet(path)
-        return path
+    def _reject(self, flagged: DataFrame, entity: str, raw_columns: tuple[str, ...], attempt: str) -> None:
+        rejects = C.Cleaned(entity, flagged, lambda f: f, raw_columns, True).quarantine(attempt)
+        self.log.write(rejects, "quarantine", attempt, "raw_record")
 
-    def on_orders(self, batch: DataFrame, batch_id: int) -> None:
-        stream = "orders"
+    def on_orders(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
+        """Merge a batch of order exports.  ``source`` tells streams apart whose batches count from 0 each."""
+        stream = f"orders:{source}"
         if self.log.committed(stream, batch_id):
             return
+        attempt = self.log.new_attempt(batch_id)
         flagged = C.flag_order_rows(batch)
-        outputs = {"quarantine": self._reject(flagged, "orders", tuple(data_columns("shop_orders")), stream, batch_id)}
-        valid = flagged.filter(F.col(C.REASON).isNull()).drop(C.REASON)
-        vpath = self.log.new_path("order_versions", stream, batch_id)
-        valid.write.parquet(vpath)
-        outputs["order_versions"] = vpath
-        versions = self.log.read_all("order_versions", ORDER_VERSION_SCHEMA).unionByName(
-            self.spark.read.schema(ORDER_VERSION_SCHEMA).parquet(vpath)
-        )
-        touched_ids = self.spark.read.schema(ORDER_VERSION_SCHEMA).parquet(vpath).select("order_id").distinct()
-        old = self.orders()
-        winners = C.kept_orders_undated(
-            C.flag_order_duplicates(
-                versions.join(touched_ids, "order_id", "left_semi").withColumn(C.REASON, F.lit(None).cast("string"))
-            )
-        )
-        touched_users = (
-            winners.select("user_id").unionByName(old.join(touched_ids, "order_id", "left_semi").select("user_id")).distinct()
-        )
-        keep_old = old.join(touched_ids, "order_id", "left_anti")
-        redate = (
-            keep_old.join(touched_users, "user_id", "left_semi").drop("est_order_date").unionByName(winners)
-        )
-        untouched = keep_old.join(touched_users, "user_id", "left_anti")
-        current = untouched.unionByName(add_order_dates(redate).select(*ORDER_SCHEMA.fieldNames()))
-        opath = self.log.new_path("orders", stream, batch_id)
-        current.write.parquet(opath)
-        outputs["orders"] = opath
-        orders_now = self.spark.read.schema(ORDER_SCHEMA).parquet(opath)
-        changed = orders_now.join(touched_users, "user_id", "left_semi").select("order_id")
-        outputs.update(self._refresh_lines(changed.unionByName(touched_ids), stream, batch_id, orders_now))
-        self.log.commit(stream, batch_id, outputs)
-
-    def on_lines(self, batch: DataFrame, batch_id: int) -> None:
-        stream = "lines"
+        self._reject(flagged, "orders", tuple(data_columns("shop_orders")), attempt)
+        valid = flagged.where(F.col(C.REASON).isNull()).select(*ORDER_VERSION_SCHEMA.names)
+        arrived = self.log.write(valid, "order_versions", attempt, "order_id")
+
+        ids = arrived.select("order_id").distinct()
+        versions = self._order_versions(ids, attempt)
+        winners = C.kept_orders_undated(C.flag_order_duplicates(_unjudged(versions)))
+        # The customer who held an order before is among the order's versions.
+        users = versions.select("user_id").distinct()
+        parts = self.log.buckets_of(users, "user_id")
+        others = self.log.current("orders", ORDER_SCHEMA, parts).join(ids, "order_id", "left_anti")
+        undated = others.join(users, "user_id", "left_semi").drop("est_order_date").unionByName(winners)
+        dated = add_order_dates(undated).select(*ORDER_SCHEMA.names)
+        orders = self.log.write(others.join(users, "user_id", "left_anti").unionByName(dated), "orders", attempt, "user_id")
+
+        touched = orders.join(users, "user_id", "left_semi").select("order_id").union(ids).distinct()
+        replaced = {"orders": parts} | self._refresh_lines(touched, orders, attempt, None)
+        self.log.commit(stream, batch_id, attempt, replaced, ["quarantine", "order_versions"])
+
+    def on_lines(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
+        """Merge a batch of order lines; ``source`` as for :meth:`on_orders`."""
+        stream = f"lines:{source}"
         if self.log.committed(stream, batch_id):
             return
+        attempt = self.log.new_attempt(batch_id)
         flagged = C.flag_line_rows(batch)
-        outputs = {
-            "quarantine": self._reject(flagged, "order_lines", ("order_id", "product_id", "add_to_cart_order", "reordered"), stream, batch_id)
-        }
-        vpath = self.log.new_path("line_versions", stream, batch_id)
-        flagged.filter(F.col(C.REASON).isNull()).select(*LINE_VERSION_SCHEMA.fieldNames()).write.parquet(vpath)
-        outputs["line_versions"] = vpath
-        touched = self.spark.read.schema(LINE_VERSION_SCHEMA).parquet(vpath).select("order_id")
-        outputs.update(self._refresh_lines(touched, stream, batch_id, self.orders(), extra_versions=vpath))
-        self.log.commit(stream, batch_id, outputs)
-
-    def _refresh_lines(
-        self, touched_orders: DataFrame, stream: str, batch_id: int, orders: DataFrame, extra_versions: str | None = None
-    ) -> dict[str, str]:
-        """Recompute the kept lines and daily demand of the touched orders only."""
-        touched = touched_orders.distinct()
-        versions = self.log.read_all("line_versions", LINE_VERSION_SCHEMA)
-        if extra_versions:
-            versions = versions.unionByName(self.spark.read.schema(LINE_VERSION_SCHEMA).parquet(extra_versions))
-        subset = versions.join(touched, "order_id", "left_semi").withColumn(C.REASON, F.lit(None).cast("string"))
-        deduped = C.flag_line_duplicates(subset).filter(F.col(C.REASON).isNull())
-        fresh = C.keep_order_lines(C.attach_line_parents(deduped, orders, self.products))
-        old = self._lines()
-        current = old.join(touched, "order_id", "left_anti").unionByName(fresh)
-        lpath = self.log.new_path("order_lines", stream, batch_id)
-        current.write.parquet(lpath)
-        # Demand keys touched: every (date, department) of the old or new rows of the touched orders.
-        keys = (
-            old.join(touched, "order_id", "left_semi")
-            .select(F.col("est_order_date").alias("ds"), F.col("department_name").alias("department"))
-            .unionByName(fresh.select(F.col("est_order_date").alias("ds"), F.col("department_name").alias("department")))
-            .distinct()
-        )
-        lines_now = self.spark.read.schema(_line_schema()).parquet(lpath)
-        recomputed = M.department_daily_demand(
-            lines_now.join(
-                keys.withColumnsRenamed({"ds": "est_order_date", "department": "department_name"}),
-                ["est_order_date", "department_name"],
-                "left_semi",
-            )
-        )
-        demand = self.demand().join(keys, ["ds", "department"], "left_anti").unionByName(recomputed)
-        dpath = self.log.new_path("daily_demand", stream, batch_id)
-        demand.write.parquet(dpath)
-        return {"order_lines": lpath, "daily_demand": dpath}
+        self._reject(flagged, "order_lines", LINE_KEYS, attempt)
+        valid = flagged.where(F.col(C.REASON).isNull()).select(*LINE_VERSION_SCHEMA.names)
+        touched = self.log.write(valid, "line_versions", attempt, "order_id").select("order_id").distinct()
+        users = self._order_versions(touched).select("user_id")
+        orders = self.log.current("orders", ORDER_SCHEMA, self.log.buckets_of(users, "user_id"))
+        replaced = self._refresh_lines(touched, orders, attempt, attempt)
+        self.log.commit(stream, batch_id, attempt, replaced, ["quarantine", "line_versions"])
+
+    def _order_versions(self, ids: DataFrame, attempt: str | None = None) -> DataFrame:
+        parts = self.log.buckets_of(ids, "order_id")
+        return self.log.added("order_versions", ORDER_VERSION_SCHEMA, parts, attempt).join(ids, "order_id", "left_semi")
+
+    def _refresh_lines(self, touched: DataFrame, orders: DataFrame, attempt: str, arrived: str | None) -> dict[str, list[int]]:
+        """Work out the kept lines of the touched orders anew and move daily demand by the difference.
+
+        ``orders`` must hold every touched order that is kept; ``arrived`` is the
+        attempt if it brought lines.  Returns the buckets replaced.
+        """
+        parts = self.log.buckets_of(touched, "order_id")
+        versions = self.log.added("line_versions", LINE_VERSION_SCHEMA, parts, arrived).join(touched, "order_id", "left_semi")
+        single = C.flag_line_duplicates(_unjudged(versions)).where(F.col(C.REASON).isNull())
+        fresh = C.keep_order_lines(C.attach_line_parents(single, orders, self.products)).select(*C.LINE_COLUMNS)
+        before = self.log.current("order_lines", _line_schema(), parts)
+        others = before.join(touched, "order_id", "left_anti")
+        after = self.log.write(others.unionByName(fresh), "order_lines", attempt, "order_id")
+
+        # All lines of an order are on one side, so that numbers of orders add up too.
+        counts = ["items", "orders", "reordered_items"]
+        gone = M.department_daily_demand(before.join(touched, "order_id", "left_semi"))
+        come = M.department_daily_demand(after.join(touched, "order_id", "left_semi"))
+        change = come.unionByName(gone.select("ds", "department", *[(-F.col(c)).alias(c) for c in counts]))
+        change = change.groupBy("ds", "department").agg(*[F.sum(c).alias(c) for c in counts])
+        change = stored(change.where(" or ".join(f"{c} != 0" for c in counts)), "demand-change")
+        days = self.log.buckets_of(change, "ds")
+        demand = self.log.current("daily_demand", DEMAND_SCHEMA, days).unionByName(change)
+        demand = demand.groupBy("ds", "department").agg(*[F.sum(c).alias(c) for c in counts]).where("items > 0")
+        self.log.write(demand, "daily_demand", attempt, "ds")
+        return {"order_lines": parts, "daily_demand": days}
+
+
+def _unjudged(versions: DataFrame) -> DataFrame:
+    return versions.withColumn(C.REASON, F.lit(None).cast("string"))
 
 
 def _line_schema() -> T.StructType:
@@ -241,13 +214,14 @@ def run_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, chec
 
     The checkpoint records which files were processed, so a restarted run
     resumes with the first unprocessed file; the handler's commit log makes a
-    replayed batch a no-op.
+    replayed batch a no-op.  ``handler`` takes the batch, its number and the
+    checkpoint, because each new checkpoint numbers its batches from 0.
     """
     query = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
         .parquet(landing_dir)
-        .writeStream.foreachBatch(handler)
+        .writeStream.foreachBatch(lambda batch, number: handler(batch, number, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,38 +1,35 @@
-"""Exactly-once bookkeeping for ``foreachBatch`` sinks without a transactional table format.
-
-Every micro-batch writes its outputs into fresh attempt folders and then
-appends one commit record naming them.  Readers only follow committed
-records, so a batch that failed half-way leaves unreferenced folders behind
-and is simply redone under a new attempt; a batch replayed after a restart
-whose record exists is skipped.  Nothing is ever deleted or overwritten.
+"""Tables kept by ``foreachBatch`` sinks, in buckets, with exactly-once bookkeeping.
+
+A table lies in folders ``<root>/<table>/attempt=<attempt>/bucket=<n>``; the
+bucket is a hash of the table's key.  Every micro-batch writes into a new
+attempt and then appends one commit record for each bucket that it replaced, or
+a single one where it only added rows.  Readers follow committed records, so a
+batch that failed half-way leaves unread folders behind and is redone under a
+new attempt, and a batch replayed after a restart is skipped.  Nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SCHEMA = T.StructType(
-    [
-        T.StructField("stream", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("table", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+_SCHEMA = "stream string, batch_id long, table string, bucket int, attempt string, committed_at timestamp"
 
 
 class CommitLog:
-    """Committed output folders per (stream, batch, table) under ``root``."""
+    """Bucketed tables under ``root``.  Always open a root with the number of ``buckets`` it began with."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         # An empty append creates the log folder, so that reading it never fails.
         spark.createDataFrame([], _SCHEMA).write.mode("append").json(self._log)
 
@@ -44,41 +41,59 @@ class CommitLog:
         return self.spark.read.schema(_SCHEMA).json(self._log)
 
     def committed(self, stream: str, batch_id: int) -> bool:
-        recs = self.records().filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id))
-        return recs.limit(1).count() > 0
-
-    def new_path(self, table: str, stream: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/{stream}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        return not self.records().where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
 
-    def commit(self, stream: str, batch_id: int, outputs: dict[str, str]) -> None:
+    def commit(self, stream: str, batch_id: int, attempt: str, replaced: dict[str, Sequence[int]], added: Sequence[str]) -> None:
+        """Make an attempt visible: the buckets that it replaced and the tables that it added rows to."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(stream, batch_id, table, path, now) for table, path in outputs.items()]
+        parts = [(table, bucket) for table, buckets in replaced.items() for bucket in buckets] + [(table, None) for table in added]
+        rows = [(stream, batch_id, table, bucket, attempt, now) for table, bucket in parts]
         self.spark.createDataFrame(rows, _SCHEMA).coalesce(1).write.mode("append").json(self._log)
 
-    def paths(self, table: str) -> list[str]:
-        """Committed folders of an append-style table, oldest first."""
-        recs = self.records().filter(F.col("table") == table).orderBy("committed_at", "batch_id")
-        return [r["path"] for r in recs.select("path").collect()]
-
-    def latest(self, table: str) -> str | None:
-        """The newest committed folder of a snapshot-style table."""
-        row = (
-            self.records()
-            .filter(F.col("table") == table)
-            .orderBy(F.col("committed_at").desc(), F.col("batch_id").desc())
-            .select("path")
-            .first()
-        )
-        return None if row is None else row["path"]
-
-    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        paths = self.paths(table)
-        if not paths:
+    def new_attempt(self, batch_id: int) -> str:
+        return f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    # -- buckets ---------------------------------------------------------------
+    def bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame, key: str) -> list[int]:
+        """The buckets that the keys of ``rows`` fall into, at most ``buckets`` numbers."""
+        return sorted(r[0] for r in rows.select(self.bucket(key)).distinct().collect())
+
+    def write(self, rows: DataFrame, table: str, attempt: str, key: str) -> DataFrame:
+        """Write rows into their buckets under ``attempt`` and read them back."""
+        path = f"{self.root}/{table}/attempt={attempt}"
+        rows.withColumn("bucket", self.bucket(key)).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    # -- reading ---------------------------------------------------------------
+    def _folders(self, table: str, schema: T.StructType, attempts: Sequence[str] = ()) -> DataFrame:
+        """Rows of a table with their attempt and bucket; where attempts are given, only their folders are listed."""
+        placed = T.StructType([*schema.fields, T.StructField("attempt", T.StringType()), T.StructField("bucket", T.IntegerType())])
+        base = f"{self.root}/{table}"
+        return self.spark.read.schema(placed).option("basePath", base).parquet(*[f"{base}/attempt={a}" for a in attempts] or [base])
+
+    def added(self, table: str, schema: T.StructType, buckets: Sequence[int] | None = None, attempt: str | None = None) -> DataFrame:
+        """All committed rows of a table that only grows, and those of the running ``attempt``; only some buckets if given."""
+        attempts = self.records().where(F.col("table") == table).select("attempt")
+        if attempt is not None:
+            attempts = attempts.union(self.spark.createDataFrame([(attempt,)], "attempt string"))
+        elif attempts.isEmpty():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
-        path = self.latest(table)
-        if path is None:
+        rows = self._folders(table, schema)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(list(buckets)))
+        return rows.join(attempts, "attempt", "left_semi").select(*schema.names)
+
+    def current(self, table: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The newest committed rows of each bucket, or of some buckets."""
+        newest = F.max_by("attempt", F.struct("committed_at", "batch_id")).alias("attempt")
+        places = self.records().where(F.col("table") == table).groupBy("bucket").agg(newest)
+        if buckets is not None:
+            places = places.where(F.col("bucket").isin(list(buckets)))
+        chosen = places.groupBy("attempt").agg(F.collect_list("bucket").alias("buckets")).collect()
+        if not chosen:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        wanted = [(F.col("attempt") == c["attempt"]) & F.col("bucket").isin(c["buckets"]) for c in chosen]
+        return self._folders(table, schema, [c["attempt"] for c in chosen]).where(reduce(Column.__or__, wanted)).select(*schema.names)
