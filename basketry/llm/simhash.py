@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,7 @@ def bit_groups(classes: DataFrame, parts: int) -> list[list[int]]:
 
     Each pair's correlation is taken over all fingerprints: a group starts with
     the strongest pair left and takes the bit that is closest to its own bits.
+    Where the bits can't be shared out evenly, those left over are in no group.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,45 @@ def thresholds(costs: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     return out - 1, best[:, sums]
 
 
-def near_edges(classes: DataFrame, distance: int, parts: int = 4, most_probed: int = 2080) -> DataFrame:
+def chance_meetings(n: int, distance: int, parts: int) -> tuple[float, float]:
+    """The keys that a fingerprint probes, and the candidates it meets, among `n` evenly spread ones."""
+    width = BITS // parts
+    keys = np.cumsum([0, *[comb(width, r) for r in range(min(2, distance) + 1)]]).astype(float)
+    probed = float(thresholds(np.tile(keys, (1, parts, 1)), distance - parts + 1)[1][0])
+    return probed, probed * n / (1 << width)
+
+
+def part_count(n: int, distance: int) -> int:
+    """Into how many groups to deal the bits when there are `n` distinct fingerprints.
+
+    Four narrow groups need fewer keys, three wide ones have far fewer chance
+    candidates.  A key is written and shuffled, which takes about as long as
+    comparing 16 candidates.
+    """
+
+    def work(parts: int) -> float:
+        probed, met = chance_meetings(n, distance, parts)
+        return probed + met / 16
+
+    return min((4, 3), key=work)
+
+
+def most_candidates(n: int, distance: int, parts: int, most_probed: int) -> float:
+    """The candidates above which a fingerprint lies in a dense cloud: also many times what chance brings among `n`."""
+    met = chance_meetings(n, distance, parts)[1]
+    return max(most_probed, 8 * met) if np.isfinite(met) else most_probed
+
+
+def counts_within(count: np.ndarray, most: int) -> np.ndarray:
+    """out[t + 1, p, v]: how many fingerprints have a value within t bits of v in part p, for t from -1 to `most`."""
+    exact = [count.astype(np.float32), *[np.zeros(count.shape, dtype=np.float32) for _ in range(most)]]
+    for bit in range(count.shape[1].bit_length() - 1):
+        for r in range(most, 0, -1):
+            exact[r] += exact[r - 1].reshape(len(count), -1, 2, 1 << bit)[:, :, ::-1].reshape(count.shape)
+    return np.cumsum([np.zeros_like(exact[0]), *exact], axis=0, dtype=np.float32)
+
+
+def near_edges(classes: DataFrame, distance: int, parts: int | None = None, most_probed: int = 2080) -> DataFrame:
     """Edges (a, b) that join all distinct fingerprints `fp` at `distance` or fewer differing bits.
 
     If two fingerprints are so close and the parts' thresholds sum to
@@ -129,11 +169,17 @@ def near_edges(classes: DataFrame, distance: int, parts: int = 4, most_probed: i
     Each fingerprint's thresholds are those with the fewest candidates by the
     counts of all values of each part; its candidates are then compared in full.
 
+    The number of parts follows the number of fingerprints unless it is given.
+
     In a dense cloud of fingerprints each has very many candidates.  Where
-    there are more than `most_probed`, a fingerprint is joined with every 64-bit value
+    there are more than `most_probed`, and many more than chance brings among so many
+    fingerprints, a fingerprint is joined with every 64-bit value
     at half the distance instead (2,080 values for 4 bits): close fingerprints
     of a cloud share such a value, and no value joins others.
     """
+    n = classes.count()
+    parts = parts or part_count(n, distance)
+    limit = most_candidates(n, distance, parts, most_probed)
     width, total = BITS // parts, distance - parts + 1
     groups = bit_groups(classes, parts)
     masks = flips(width, max(0, min(2, distance)))
@@ -145,15 +191,14 @@ def near_edges(classes: DataFrame, distance: int, parts: int = 4, most_probed: i
             for p, group in enumerate(groups):
                 count[p] += np.bincount(part_values(fps, group), minlength=1 << width)
         part, value = np.nonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(value), pa.array(count[part, value])], ["part", "value", "n"])
+        at = np.flatnonzero(count)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(count.ravel()[at])], ["at", "n"])
 
-    # At most parts * 2 ** width rows, however many documents there are.
-    found = classes.select("fp").mapInArrow(values, "part long, value long, n long").groupBy("part", "value").agg(F.sum("n").alias("n")).toPandas()
+    # At most parts * 2 ** width rows (6.3 million for three parts), however many documents there are.
+    found = classes.select("fp").mapInArrow(values, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     count = np.zeros((parts, 1 << width), dtype=np.int64)
-    count[found["part"], found["value"]] = found["n"]
-    every = np.arange(1 << width)
-    within = np.cumsum([np.zeros_like(count), *[sum(count[:, every ^ m] for m in ms) for ms in masks]], axis=0)
-    shared = classes.sparkSession.sparkContext.broadcast(within.astype(np.float64))
+    count.ravel()[found["at"].to_numpy()] = found["n"].to_numpy()
+    shared = classes.sparkSession.sparkContext.broadcast(counts_within(count, len(masks) - 1))
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +207,7 @@ def near_edges(classes: DataFrame, distance: int, parts: int = 4, most_probed: i
                 own = np.stack([part_values(fps, g) for g in groups], axis=1)
                 costs = np.stack([shared.value[:, p, own[:, p]].T for p in range(parts)], axis=1)
                 chosen, cost = thresholds(costs, total)
-                dense = cost > most_probed
+                dense = cost > limit
                 for p in range(parts):
                     yield _keys(fps, p, own[:, p], False, dense)
                     for radius, ms in enumerate(masks):

@@ -58,6 +58,36 @@ def test_documents_are_grouped_as_by_comparing_all(spark, documents, near_texts,
     assert len({c for _, _, c in want}) < len(want) - 20
 
 
+@pytest.mark.parametrize("n", [10**5, 10**6, 11 * 10**6, 10**8, 10**9])
+def test_evenly_spread_fingerprints_are_no_cloud_in_any_number(n):
+    parts = simhash.part_count(n, 4)
+    met = simhash.chance_meetings(n, 4, parts)[1]
+    assert 2 * met < simhash.most_candidates(n, 4, parts, 2080)
+    assert met < 450 or parts == 3
+    assert n != 11 * 10**6 or met < 250
+
+
+@pytest.mark.parametrize("parts", [3, 4])
+def test_edges_join_all_close_fingerprints(spark, parts):
+    rng = np.random.default_rng(3)
+    fps = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    for _ in range(3):
+        fps = np.unique(np.concatenate([fps, fps[:200] ^ (np.uint64(1) << rng.integers(0, 64, 200, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 200, dtype=np.uint64))]))
+        rng.shuffle(fps)
+    rows = spark.createDataFrame([(int(f),) for f in fps.view(np.int64)], "fp long")
+    got = {(r.a, r.b) for r in simhash.near_edges(rows, 4, parts=parts).collect()}
+    i, j = np.nonzero(np.bitwise_count(fps[:, None] ^ fps[None, :]) <= 4)
+    signed = fps.view(np.int64)
+    assert got == {(int(signed[a]), int(signed[b])) for a, b in zip(i, j) if signed[a] < signed[b]}
+    assert len(got) > 300
+
+
+def test_counts_within_a_radius():
+    count = np.random.default_rng(4).integers(0, 5, (2, 32))
+    apart = np.bitwise_count(np.arange(32)[:, None] ^ np.arange(32)[None, :])
+    assert np.array_equal(simhash.counts_within(count, 2), [count @ (apart <= t) for t in range(-1, 3)])
+
+
 def test_thresholds_have_the_least_candidates():
     rng = np.random.default_rng(2)
     costs = np.cumsum(rng.integers(0, 9, (50, 3, 4)), axis=2).astype(float)
