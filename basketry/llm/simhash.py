@@ -175,7 +175,9 @@ def near_edges(classes: DataFrame, distance: int, parts: int | None = None, most
     there are more than `most_probed`, and many more than chance brings among so many
     fingerprints, a fingerprint is joined with every 64-bit value
     at half the distance instead (2,080 values for 4 bits): close fingerprints
-    of a cloud share such a value, and no value joins others.
+    of a cloud share such a value, and no value joins others.  Two at exactly an
+    odd distance have different parity: there the odd one is also joined with
+    the values one bit further away that lie at half the distance from an even one.
     """
     n = classes.count()
     parts = parts or part_count(n, distance)
@@ -221,16 +223,23 @@ def near_edges(classes: DataFrame, distance: int, parts: int | None = None, most
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     # Of two that both probe, the smaller finds the other.
     pairs = asks.join(has, "key").where(close & (F.col("dense") | (F.col("a") < F.col("b")))).select("a", "b")
-    half = [int(m) for ms in flips(BITS, distance // 2)[1:] for m in ms]
-    cloud = keyed.where("dense").select("fp").distinct()
-
-    def centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fps = batch.column(0).to_numpy(zero_copy_only=False)
-            for m in half:
-                yield pa.RecordBatch.from_arrays([pa.array(fps), pa.array(fps ^ m)], ["a", "b"])
-
-    return pairs.union(cloud.mapInArrow(centres, "a long, b long"))
+    cloud, half = keyed.where("dense").select("fp").distinct(), flips(BITS, (distance + 1) // 2)
+
+    def centres(fps: DataFrame, radii: list[np.ndarray]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                fps = batch.column(0).to_numpy(zero_copy_only=False)
+                for m in (m for masks in radii for m in masks):
+                    yield pa.RecordBatch.from_arrays([pa.array(fps), pa.array(fps ^ m)], ["a", "b"])
+
+        return fps.mapInArrow(run, "a long, b long")
+
+    if distance % 2 == 0:
+        return pairs.union(centres(cloud, half[1:]))
+    odd = F.bit_count("fp") % 2 == 1
+    met = centres(cloud.where(~odd), half[-2:-1]).select("b").distinct()
+    further = centres(cloud.where(odd), half[-1:]).join(met, "b", "left_semi").select("a", "b")
+    return pairs.union(centres(cloud, half[:-1])).union(further)
 
 
 def _keys(fps: np.ndarray, part: int, value: np.ndarray, probe: bool, dense: np.ndarray) -> pa.RecordBatch:

@@ -82,6 +82,24 @@ def test_edges_join_all_close_fingerprints(spark, parts):
     assert len(got) > 300
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3])
+def test_dense_clouds_are_linked_at_every_distance(spark, distance):
+    """With most_probed 0 every fingerprint takes the way of dense clouds."""
+    rng = np.random.default_rng(distance)
+    fps = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    for apart in (1, 2, 3, 3, 4):
+        flipped = [sum(1 << int(b) for b in rng.choice(64, apart, replace=False)) for _ in range(60)]
+        fps = np.concatenate([fps, rng.choice(fps, 60) ^ np.array(flipped, dtype=np.uint64)])
+    signed = [int(f) for f in np.unique(fps).view(np.int64)]
+    edges = simhash.near_edges(spark.createDataFrame([(f,) for f in signed], "fp long"), distance, most_probed=0)
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    unsigned = np.array(signed, dtype=np.int64).view(np.uint64)
+    roots = smallest_reachable(signed, np.bitwise_count(unsigned[:, None] ^ unsigned[None, :]) <= distance)
+    got = [found.get(f, f) for f in signed]
+    assert len(set(zip(got, roots))) == len(set(got)) == len(set(roots))
+    assert distance == 0 or len(set(roots)) < len(roots) - 30
+
+
 def test_counts_within_a_radius():
     count = np.random.default_rng(4).integers(0, 5, (2, 32))
     apart = np.bitwise_count(np.arange(32)[:, None] ^ np.arange(32)[None, :])
