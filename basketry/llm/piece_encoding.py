@@ -117,20 +117,28 @@ class PieceCodec:
         return "".join(text).removeprefix(" " if first in self.texts else "")
 
     def learn(self, stretches: set[str]) -> None:
-        """Encode stretches and check them against the library; their ids, as text, and decoded form are remembered."""
+        """Encode stretches and check them against the library; their ids, as text, and decoded form are remembered.
+
+        The library adds a leading space itself.  A stretch that begins without
+        one, or is a lone space, is checked behind a sign or letter that it doesn't merge with.
+        """
         if self.held > REMEMBERED:
             self.older, self.known, self.held = self.known, {}, 0
         missing = stretches - self.known.keys()
         self.held += sum(map(len, missing))
         self.known.update((s, self.older[s]) for s in missing if s in self.older)
         new = [s for s in missing if s not in self.known]
-        spaced = [s for s in new if s[0] == " "]  # the library adds a leading space itself
-        theirs = dict(zip(spaced, self.library.encode([s[1:] for s in spaced], num_threads=1)))
-        for s in new:
-            ids = self._stretch_ids(s)
-            if len(s) > 1 and theirs.get(s, ids) != ids:
-                raise AssertionError(f"{s!r} is encoded as {ids}, by the library as {theirs[s]}")
-            self.known[s] = len(ids), ",".join(map(str, ids)), " " * (s[0] == " ") + self.decode(ids)
+        heads = ["" if s[0] == " " != s else "." if re.match(LETTER, s) else "a" for s in new]
+        before = {h: self._stretch_ids(" " + h) if h else [] for h in set(heads)}
+        found = [self._stretch_ids(s) for s in new]
+        theirs = self.library.encode([h + s if h else s[1:] for h, s in zip(heads, new)], num_threads=1)
+        for s, h, ids, their_ids, their_text in zip(new, heads, found, theirs, self.library.decode(found, num_threads=1)):
+            text = self.decode(ids)
+            if before[h] + ids != their_ids:
+                raise AssertionError(f"{h + s!r} is encoded as {before[h] + ids}, by the library as {their_ids}")
+            if text != their_text:
+                raise AssertionError(f"{ids} are decoded as {text!r}, by the library as {their_text!r}")
+            self.known[s] = len(ids), ",".join(map(str, ids)), " " * (s[0] == " ") + text
 
 
 def _characters(held: bytes) -> str:

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from basketry.llm.piece_encoding import codec, encode_texts
+from basketry.llm.piece_encoding import PieceCodec, codec, encode_texts
 from basketry.llm.token_counts import byte_batches, count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -60,6 +60,22 @@ def test_whole_texts_are_merged_and_decoded_like_the_library(texts):
         assert pieces.decode(ids) == pieces.library.decode(ids)
 
 
+@pytest.mark.parametrize("stretch", ["word", "...", " ", " word"])
+def test_every_stretch_is_checked_against_the_library(stretch, monkeypatch):
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as f:
+        model = f.read()
+    PieceCodec(model).learn({stretch})
+    wrong = PieceCodec(model)
+    right = wrong._stretch_ids
+    monkeypatch.setattr(wrong, "_stretch_ids", lambda s: right(s) + right("q") * (s == stretch))
+    with pytest.raises(AssertionError, match="is encoded as"):
+        wrong.learn({stretch})
+    wrong = PieceCodec(model)
+    monkeypatch.setattr(wrong, "decode", lambda ids: "other")
+    with pytest.raises(AssertionError, match="are decoded as"):
+        wrong.learn({stretch})
+
+
 def test_empty_tables_give_no_rows(documents):
     assert count_tokens(documents([]), f"{FOLDER}/byte_bpe_50k.json").count() == 0
     assert encode_texts(documents([]), f"{FOLDER}/piece_bpe_32k.model").count() == 0
