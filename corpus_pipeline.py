@@ -25,24 +25,34 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group; rows without doc_id stay."""
-    groups = near_duplicates(docs, words=4, distance=4)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id").distinct())
+    """Keep one row of each near-duplicate group: that with the smallest doc_id, or any where none has one.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    near = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=4, distance=4)
+    groups = stored(near.select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return _without(rows, groups.select("_row").join(first, "_row", "left_anti"), "_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark passage, exactly or nearly; rows without doc_id stay."""
-    return _without(docs, find_passages(docs, table(spark, source_dir, "benchmark")).select("doc_id").distinct())
+    """Leave out documents that hold a benchmark passage, exactly or nearly."""
+    named = _with_hash(docs)
+    found = find_passages(named.select(F.col("_text").alias("doc_id"), "text"), table(spark, source_dir, "benchmark"))
+    return _without(named, found.select(F.col("doc_id").alias("_text")).distinct(), "_text")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mask, and bring n_chars, where there is one, up to date."""
-    found, _ = find_secrets(docs, "doc_id")
-    spans = stored(found.where("doc_id is not null and size(spans) > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.first("spans").alias("_spans")), "masks")
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
+    named = _with_hash(docs)
+    found, _ = find_secrets(named, "_text")
+    spans = stored(found.where("size(spans) > 0").groupBy("_text").agg(F.first("spans").alias("_spans")), "masks")
     text = masked(F.col("text"), F.col("_spans"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return joined.select(*[F.when(F.col("_id").isNotNull(), changed[c]).otherwise(docs[c]).alias(c) if c in changed else docs[c] for c in docs.columns])
+    joined = named.join(spans, "_text", "left")
+    return joined.select(*[F.when(F.col("_spans").isNotNull(), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,8 +60,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return encode_texts(docs, tokenizer_path("piece_bpe_32k.model"))
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    return docs.join(gone, "doc_id", "left_anti")
+def _with_hash(docs: DataFrame) -> DataFrame:
+    """Add _text, which names the text where doc_id may be null or repeated."""
+    return docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _without(docs: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    return docs.join(gone, key, "left_anti").drop(key)
 
 
 STAGES = [
