@@ -6,7 +6,7 @@ import pytest
 
 from basketry.plans import cleaning, cleaning_sql, diagnostics, forecast, marts, quality, warehouse
 
-from conftest import assert_same_rows, run_duckdb
+from reference import assert_same_rows, run_duckdb
 
 CASES = [
     (cleaning.cleaned_departments, cleaning_sql.CLEAN_DEPARTMENTS_SQL),
