@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.byte_encoding import encode_bytes
 from basketry.llm.conversations import render_conversations
 from basketry.llm.decontamination import find_passages
 from basketry.llm.piece_encoding import encode_texts
 from basketry.llm.quality import learn_quality, score_quality
+from basketry.llm.ranked_search import search_documents
 from basketry.llm.secret_scan import RULES, find_secrets
 from basketry.llm.simhash import near_duplicates
 from basketry.llm.token_counts import count_tokens
@@ -76,3 +78,13 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_vectors(table(spark, source_dir, "embeddings"))
+
+
+def document_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level tokens, and the digest of the bytes that they decode to."""
+    return encode_bytes(table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), with_ids=False)
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return search_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), k=20)
