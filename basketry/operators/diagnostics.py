@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.anomaly import score
@@ -32,8 +32,8 @@ def noise_adjusted_anomalies(split: DataFrame) -> DataFrame:
     return judged.select("ds", "department", "actual", "forecast", "deviation_pct", "severity", "noise", "z", level.alias("noise_severity"))
 
 
-def horizon_backtest(panel: DataFrame, horizon: int = 21) -> DataFrame:
-    """Errors of two rule-based forecasts by lead time, replayed from every past day.
+def replayed_forecasts(panel: DataFrame, horizon: int = 21) -> DataFrame:
+    """Two rule-based forecasts from every past day: department, step, actual, model, forecast.
 
     ``panel`` has one row for each ds and department, without gaps.  Each day with a
     week up to it and ``horizon`` days after it is an origin: ``repeat_week``
@@ -50,9 +50,19 @@ def horizon_backtest(panel: DataFrame, horizon: int = 21) -> DataFrame:
         F.collect_list(y).over(by_day.rowsBetween(1, horizon)).alias("ahead"),
     ).filter((F.size("week") == 7) & (F.size("ahead") == horizon))
     steps = origins.select("department", "week", F.posexplode("ahead").alias("at", "actual"))
-    mean = F.aggregate("week", F.lit(0.0), lambda total, x: total + x) / 7
-    forecasts = F.create_map(F.lit("repeat_week"), F.get("week", F.col("at") % 7), F.lit("flat_mean_7"), mean)
-    long = steps.select("department", (F.col("at") + 1).alias("step"), "actual", F.explode(forecasts).alias("model", "forecast"))
+    forecasts = rule_forecasts(F.col("week"), F.col("at"))
+    return steps.select("department", (F.col("at") + 1).alias("step"), "actual", F.explode(forecasts).alias("model", "forecast"))
+
+
+def rule_forecasts(week: Column, at: Column) -> Column:
+    """Both rules' forecasts ``at`` days after the first day that follows a week of demand, by model name."""
+    mean = F.aggregate(week, F.lit(0.0), lambda total, x: total + x) / 7
+    return F.create_map(F.lit("repeat_week"), F.get(week, at % 7), F.lit("flat_mean_7"), mean)
+
+
+def horizon_backtest(panel: DataFrame, horizon: int = 21) -> DataFrame:
+    """Errors of both rule-based forecasts by lead time, over every past origin."""
+    long = replayed_forecasts(panel, horizon)
     return error_metrics(long, keys=("department", "model", "step")).select("department", "model", "step", "n", "mae", "rmse", "mape")
 
 

@@ -44,7 +44,7 @@ SELECT ds, department, actual, forecast, deviation_pct,
             WHEN z > 3 THEN 'HIGH' WHEN z > 2 THEN 'MEDIUM' ELSE 'LOW' END AS noise_severity
 FROM tested
 """
-HORIZON_BACKTEST_SQL = PF.PANEL_CTES + """,
+REPLAYED_CTES = PF.PANEL_CTES + """,
 origins AS (
   SELECT t.department, t.ds AS origin, avg(p.items) AS flat
   FROM trimmed t JOIN trimmed p ON p.department = t.department AND p.ds BETWEEN t.ds - 6 AND t.ds, steady w
@@ -54,7 +54,8 @@ ahead AS (
   FROM origins o JOIN trimmed a ON a.department = o.department AND a.ds BETWEEN o.origin + 1 AND o.origin + 21
   JOIN trimmed r ON r.department = o.department AND r.ds = o.origin - 6 + ((a.ds - o.origin - 1) % 7)::INTEGER),
 replayed AS (SELECT department, 'repeat_week' AS model, step, actual, repeated AS forecast FROM ahead
-             UNION ALL SELECT department, 'flat_mean_7', step, actual, flat FROM ahead)
+             UNION ALL SELECT department, 'flat_mean_7', step, actual, flat FROM ahead)"""
+HORIZON_BACKTEST_SQL = REPLAYED_CTES + """
 SELECT department, model, step, count(*) AS n, avg(abs(forecast - actual)) AS mae,
        sqrt(avg((forecast - actual) * (forecast - actual))) AS rmse,
        100.0::DOUBLE * avg(CASE WHEN actual <> 0 THEN abs(forecast - actual) / abs(actual) END) AS mape

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import cleaning, cleaning_sql, diagnostics, forecast, marts, quality, warehouse
+from basketry.plans import cleaning, cleaning_sql, customers, diagnostics, forecast, marts, outlook, quality, warehouse
 
 from reference import assert_same_rows, run_duckdb
 
@@ -60,6 +60,9 @@ CASES = [
     (diagnostics.noise_adjusted_anomalies, diagnostics.NOISE_ADJUSTED_ANOMALIES_SQL),
     (diagnostics.horizon_backtest, diagnostics.HORIZON_BACKTEST_SQL),
     (diagnostics.anomaly_root_causes, diagnostics.ANOMALY_ROOT_CAUSES_SQL),
+    (outlook.forecast_ranges, outlook.FORECAST_RANGES_SQL),
+    (outlook.hourly_demand_plan, outlook.HOURLY_DEMAND_PLAN_SQL),
+    (customers.reorder_waiting_times, customers.REORDER_WAITING_TIMES_SQL),
     (quality.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     (warehouse.table_row_counts, warehouse.TABLE_ROW_COUNTS_SQL),
     (warehouse.orphan_line_count, warehouse.ORPHAN_LINE_COUNT_SQL),
