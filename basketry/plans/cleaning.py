@@ -7,6 +7,7 @@ All functions taking ``(spark, source_dir)`` read the six exports under
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,25 +64,28 @@ def _build_layer(spark: SparkSession, source_dir: str, materialize: bool) -> Cle
 
 
 def clean_layer(read: Callable[[str], DataFrame], keep: Callable[[str, DataFrame], DataFrame]) -> CleanLayer:
-    """Clean the raw tables that ``read`` returns by name; ``keep`` stores a stage's rows and reads them back."""
+    """Clean the raw tables that ``read`` returns by name; ``keep`` stores a stage's rows and reads them back.
+
+    Tables that don't depend on each other are cleaned side by side, so the
+    many short steps of the small ones take no time of their own.
+    """
 
     def stage(name: str, c: C.Cleaned) -> C.Cleaned:
         return c.rebase(keep(f"flagged_{name}", c.flagged))
 
-    departments = stage("departments", C.clean_departments(read("departments")))
-    aisles = stage("aisles", C.clean_aisles(read("aisles")))
-    products = stage("products", C.clean_products(read("products"), departments.kept, aisles.kept))
-    orders = stage("orders", C.clean_orders(read("shop_orders")))
-    kept_orders = keep("kept_orders", orders.kept)
-    lines = stage(
-        "order_lines",
-        C.clean_order_lines(
-            read("order_lines_prior"),
-            read("order_lines_train"),
-            kept_orders,
-            products.kept,
-        ),
-    )
+    def clean_orders() -> tuple[C.Cleaned, DataFrame]:
+        orders = stage("orders", C.clean_orders(read("shop_orders")))
+        return orders, keep("kept_orders", orders.kept)
+
+    with ThreadPoolExecutor(4) as side_by_side:
+        dated = side_by_side.submit(clean_orders)
+        lines = side_by_side.submit(lambda: C.unique_lines(read("order_lines_prior"), read("order_lines_train")))
+        aisle_stage = side_by_side.submit(lambda: stage("aisles", C.clean_aisles(read("aisles"))))
+        departments = stage("departments", C.clean_departments(read("departments")))
+        aisles = aisle_stage.result()
+        products = stage("products", C.clean_products(read("products"), departments.kept, aisles.kept))
+        orders, kept_orders = dated.result()
+        lines = stage("order_lines", C.with_parents(lines.result(), kept_orders, products.kept))
     return CleanLayer(departments, aisles, products, orders, lines, kept_orders)
 
 

@@ -24,6 +24,7 @@ from basketry.session import new_run_id, work_root
 from basketry.sources.raw import SOURCE_SCHEMAS
 
 _LOCK = threading.RLock()
+_WRITING: dict[tuple, threading.RLock] = {}
 _PATHS: dict[tuple, str] = {}
 
 
@@ -53,9 +54,10 @@ def materialized(spark: SparkSession, source_dir: str, stage: str, build: Callab
     """Read stage ``stage`` of ``source_dir``, writing it first if there is none for the folder's present state."""
     key = (source_state(spark, source_dir), stage)
     with _LOCK:
-        path = _PATHS.get(key)
-        if path is None:
+        own = _WRITING.setdefault(key, threading.RLock())
+    with own:  # other stages may be written meanwhile
+        if key not in _PATHS:
             path = f"{work_root(spark)}/stages/{_slug(source_dir)}/{stage}/{new_run_id()}"
             build().write.mode("errorifexists").parquet(path)
             _PATHS[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(_PATHS[key])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import cleaning, cleaning_sql, customers, diagnostics, forecast, marts, outlook, quality, warehouse
+from basketry.plans import cleaning, cleaning_sql, customers, diagnostics, forecast, marts, outlook, quality, repair, warehouse
 
 from reference import assert_same_rows, run_duckdb
 
@@ -63,6 +63,7 @@ CASES = [
     (outlook.forecast_ranges, outlook.FORECAST_RANGES_SQL),
     (outlook.hourly_demand_plan, outlook.HOURLY_DEMAND_PLAN_SQL),
     (customers.reorder_waiting_times, customers.REORDER_WAITING_TIMES_SQL),
+    (repair.rejection_patterns, repair.REJECTION_PATTERNS_SQL),
     (quality.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     (warehouse.table_row_counts, warehouse.TABLE_ROW_COUNTS_SQL),
     (warehouse.orphan_line_count, warehouse.ORPHAN_LINE_COUNT_SQL),
