@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 
+#: Grams are this long where a passage's edits leave such a gram whole, and shorter in short passages.
 Q = 8
 FILTER_BITS = 22
+#: A gram with more pairs of places in text and passages counts as found in every band.
+COMMON = 4096
+#: Bits of the numbers that hold many passages side by side, and characters scanned before scores are read.
+LANE_BITS, STEP = 1 << 15, 512
 
 
 def characters(text: str) -> np.ndarray:
@@ -23,133 +27,207 @@ def characters(text: str) -> np.ndarray:
     return np.where((codes >= 9) & (codes <= 13), np.uint32(32), codes)
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of Q = 8 characters."""
-    h, step = codes.astype(np.uint64), 1
-    factor = 0x9E3779B97F4A7C15
-    while step < Q:
-        h = h[:-step] * np.uint64(factor) + h[step:] if len(h) > step else h[:0]
-        factor, step = (factor * factor + 2 * step) % (1 << 64) | 1, 2 * step
+def grams(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    """A 64-bit hash of each run of `q` characters."""
+    factor, n = np.uint64(0x9E3779B97F4A7C15), max(len(codes) - q + 1, 0)
+    h = np.zeros(n, dtype=np.uint64)
+    for i in range(q):
+        h = (h ^ (h >> np.uint64(29))) * factor + codes[i : i + n].astype(np.uint64)
+    h *= factor
     return h ^ (h >> np.uint64(29))
 
 
-@dataclass
-class PassageIndex:
-    """The q-grams of a block of benchmark passages, sorted by hash."""
-
-    ids: list
-    passages: list[np.ndarray]
-    edits: np.ndarray
-    least: np.ndarray
-    keys: np.ndarray
-    first: np.ndarray
-    owner: np.ndarray
-    place: np.ndarray
-    maybe: np.ndarray
+class GramTable:
+    """The grams of one length of some passages, sorted by hash."""
 
-    @staticmethod
-    def of(items: list[tuple], rate: float) -> PassageIndex:
-        passages = [characters(text) for _, text in items]
-        size = np.array([len(p) for p in passages], dtype=np.int64)
-        # With e edits at least size - Q + 1 - e * Q grams stay whole; one must.
-        edits = np.maximum(np.minimum((size * rate).astype(np.int64), (size - Q) // Q), 0)
-        hashed = [grams(p) for p in passages]
-        flat = np.concatenate([*hashed, np.zeros(0, np.uint64)])
+    def __init__(self, q: int, items: np.ndarray, passages: list[np.ndarray], edits: np.ndarray, sizes: np.ndarray):
+        self.q, self.items, self.edits, self.sizes = q, items, edits, sizes
+        # An edit changes at most q grams; so many stay whole.
+        self.least = sizes - q + 1 - edits * q
+        hashed = [grams(p, q) for p in passages]
+        flat = np.concatenate(hashed)
         owner = np.repeat(np.arange(len(items)), [len(h) for h in hashed])
-        place = np.concatenate([*[np.arange(len(h)) for h in hashed], np.zeros(0, np.int64)])
+        place = np.concatenate([np.arange(len(h)) for h in hashed])
         order = np.argsort(flat, kind="stable")
-        keys, first = np.unique(flat[order], return_index=True)
-        maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
-        maybe[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-        return PassageIndex([i for i, _ in items], passages, edits, size - Q + 1 - edits * Q, keys, np.append(first, len(flat)), owner[order], place[order], maybe)
+        self.keys, first = np.unique(flat[order], return_index=True)
+        self.first, self.owner, self.place = np.append(first, len(flat)), owner[order], place[order]
+        self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
+        self.maybe[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
-    def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """(passage, start, end, edits) of the passages in a text, each place once."""
-        codes = characters(text)
-        hashed = grams(codes)
+    def regions(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
+        """(start, end, passage) of the parts of a text that share enough grams with a passage to hold it."""
+        hashed = grams(codes, self.q)
         at = np.nonzero(self.maybe[(hashed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])[0]
-        if not len(at) or not len(self.keys):
-            return []
         near = np.minimum(np.searchsorted(self.keys, hashed[at]), len(self.keys) - 1)
         same = self.keys[near] == hashed[at]
         at, near = at[same], near[same]
-        # Passages with too few shared grams in the whole text need no closer look.
+        if not len(at):
+            return []
         many = self.first[near + 1] - self.first[near]
+        # Grams that are common in both, as in indented code, would give too many pairs of places.
+        # They are taken as found wherever they are needed, so no passage is missed.
+        common = np.bincount(near, minlength=len(self.keys))[near] * many > COMMON
+        assumed = np.zeros(len(self.items), dtype=np.int64)
+        for key in np.unique(near[common]):
+            assumed += np.bincount(self.owner[self.first[key] : self.first[key + 1]], minlength=len(assumed))
+        least = self.least - assumed
+        found = [(0, len(codes), int(self.items[i])) for i in np.nonzero(least <= 0)[0]]
+        at, near, many = at[~common], near[~common], many[~common]
         hit = np.repeat(self.first[near] - np.cumsum(many) + many, many) + np.arange(many.sum())
         owner = self.owner[hit]
-        enough = (np.bincount(owner, minlength=len(self.ids)) >= self.least)[owner]
+        # Passages with too few shared grams in the whole text need no closer look.
+        enough = ((np.bincount(owner, minlength=len(least)) >= least) & (least > 0))[owner]
         owner, place, at = owner[enough], self.place[hit][enough], np.repeat(at, many)[enough]
         if not len(owner):
-            return []
+            return found
         # Edits shift a passage's grams by no more diagonals than there are edits;
         # bands of twice that width, each half over the next, hold them all.
-        diagonal = at - place
-        width = self.edits[owner] + 1
-        low = np.concatenate([diagonal // width, diagonal // width - 1]) + (1 << 20)
-        twice = np.concatenate([owner, owner])
-        place = np.concatenate([place, place])
+        diagonal, width = at - place, self.edits[owner] + 1
+        low = np.concatenate([diagonal // width, diagonal // width - 1]) + (1 << 30)
+        twice, place = np.concatenate([owner, owner]), np.concatenate([place, place])
         order = np.lexsort((place, low, twice))
         rows = np.stack([twice[order], low[order], place[order]])
         fresh = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))  # a gram counts once in a band
-        band, counts = np.unique((rows[0, fresh] << 40) | rows[1, fresh], return_counts=True)
-        found: dict[tuple[int, int], tuple[int, int]] = {}
-        for b in band[counts >= self.least[band >> 40]]:
-            item, start = int(b >> 40), (int(b & ((1 << 40) - 1)) - (1 << 20)) * (int(self.edits[int(b >> 40)]) + 1)
-            budget, passage = int(self.edits[item]), self.passages[item]
-            lo = max(0, start - budget)
-            place_found = align(passage, codes[lo : start + 3 * budget + 2 + len(passage)], budget)
-            if place_found:
-                begin, end, cost = place_found
-                known = found.get((item, lo + end))
-                if known is None or cost < known[1]:
-                    found[item, lo + end] = lo + begin, cost
-        return sorted((item, begin, end, cost) for (item, end), (begin, cost) in found.items())
-
-
-def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
-    """Best place of a passage in a region: (start, end, edits), or None beyond `budget` edits.
-
-    Edit distance with free ends in the region.  A region is a diagonal band
-    little wider than the passage, so each row of the table keeps to the columns
-    that the band's diagonals cross.
+        band, counts = np.unique((rows[0, fresh] << 32) | rows[1, fresh], return_counts=True)
+        band = band[counts >= least[band >> 32]]
+        item = band >> 32
+        start = ((band & ((1 << 32) - 1)) - (1 << 30)) * (self.edits[item] + 1)
+        ends = np.minimum(start + 3 * self.edits[item] + 2 + self.sizes[item], len(codes))
+        return found + list(zip(np.maximum(start - self.edits[item], 0).tolist(), ends.tolist(), self.items[item].tolist()))
+
+
+class PassageIndex:
+    """A block of benchmark passages, with a table of grams for each gram length that they need."""
+
+    def __init__(self, ids: list, passages: list[np.ndarray], edits: np.ndarray):
+        self.ids, self.passages, self.edits = ids, passages, edits
+        sizes = np.array([len(p) for p in passages], dtype=np.int64)
+        q = np.minimum(Q, sizes // (edits + 1))
+        self.tables = []
+        for length in np.unique(q[sizes > 0]).tolist():
+            own = np.nonzero((q == length) & (sizes > 0))[0]
+            self.tables.append(GramTable(length, own, [passages[i] for i in own], edits[own], sizes[own]))
+
+    @staticmethod
+    def of(items: list[tuple], rate: float) -> PassageIndex:
+        passages = [characters(text) for _, text in items]
+        return PassageIndex([i for i, _ in items], passages, np.array([int(len(p) * rate) for p in passages], dtype=np.int64))
+
+    def find(self, text: str) -> list[tuple[int, int, int, int]]:
+        """(passage, start, end, edits) of the passages in a text.
+
+        Of ends less than the edit budget apart, the best counts, and the first of equals.
+        """
+        codes = characters(text)
+        regions = sorted(r for t in self.tables for r in t.regions(codes))
+        found: set[tuple[int, int, int, int]] = set()
+        while regions:  # regions that overlap are scanned together
+            low, high, wanted = regions[0][0], regions[0][1], set()
+            used = 0
+            for start, end, item in regions:
+                if start > high:
+                    break
+                high, used = max(high, end), used + 1
+                wanted.add(item)
+            regions = regions[used:]
+            part = codes[low:high]
+            for lanes in self._lanes(sorted(wanted)):
+                for item, end, cost in scan(part, lanes, [self.passages[i] for i in lanes], self.edits[lanes]):
+                    passage, budget = self.passages[item], int(self.edits[item])
+                    start = end - len(passage) if cost == 0 else end - align(passage, part[max(0, end - len(passage) - cost) : end], budget)
+                    found.add((item, low + start, low + end, cost))
+        return sorted(found)
+
+    def _lanes(self, items: list[int]) -> Iterator[list[int]]:
+        lanes, bits = [], 0
+        for i in items:
+            if lanes and bits + len(self.passages[i]) > LANE_BITS:
+                yield lanes
+                lanes, bits = [], 0
+            lanes.append(i)
+            bits += len(self.passages[i]) + 1
+        if lanes:
+            yield lanes
+
+
+def scan(codes: np.ndarray, items: list[int], passages: list[np.ndarray], edits: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(item, end, edits) of the places where passages end in a text, within their edits.
+
+    The columns of the edit-distance tables are kept as differences of neighbouring cells, one bit each, so a few
+    operations on whole numbers take all passages a character further.  The passages lie
+    side by side in these numbers, with a free bit between them.
+    """
+    sizes = np.array([len(p) for p in passages])
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    places: dict[int, int] = {}
+    for passage, start in zip(passages, starts.tolist()):
+        own: dict[int, int] = {}
+        for i, c in enumerate(passage.tolist()):
+            own[c] = own.get(c, 0) | 1 << i
+        for c, bits in own.items():
+            places[c] = places.get(c, 0) | bits << start
+    full = sum(((1 << int(n)) - 1) << s for n, s in zip(sizes, starts.tolist()))
+    last = starts + sizes - 1
+    size = int(last[-1]) // 8 + 1
+    rises, falls, score = full, 0, sizes.astype(np.int64)
+    hits = [np.zeros((3, 0), np.int64)]
+    for begin in range(0, len(codes), STEP):
+        ups, downs = [], []
+        for c in codes[begin : begin + STEP].tolist():
+            same = places.get(c, 0)
+            vertical = same | falls
+            across = (((same & rises) + rises) ^ rises) | same
+            up, down = falls | (full & ~(across | rises)), rises & across
+            ups.append((up & full).to_bytes(size, "little"))
+            downs.append((down & full).to_bytes(size, "little"))
+            up, down = up << 1 & full, down << 1 & full
+            rises, falls = down | (full & ~(vertical | up)), up & vertical
+        moved = [(np.frombuffer(b"".join(x), np.uint8).reshape(-1, size)[:, last // 8] >> (last % 8)) & 1 for x in (ups, downs)]
+        block = score + np.cumsum(moved[0].astype(np.int64) - moved[1], axis=0)
+        score = block[-1]
+        at, lane = np.nonzero(block <= edits)
+        hits.append(np.stack([lane, at + begin, block[at, lane]]))
+    lane_of, at_of, cost_of = np.concatenate(hits, axis=1)
+    for lane in np.unique(lane_of).tolist():
+        budget, own = int(edits[lane]), lane_of == lane
+        at, cost = at_of[own], cost_of[own]
+        if budget:
+            far = np.iinfo(np.int32).max
+            column = np.full(at[-1] - at[0] + 1 + 2 * budget, far, np.int32)
+            column[at - at[0] + budget] = cost
+            least = np.lib.stride_tricks.sliding_window_view(column, budget).min(axis=1)
+            best = (cost < least[at - at[0]]) & (cost <= least[at - at[0] + budget + 1])
+            at, cost = at[best], cost[best]
+        yield from ((items[lane], end + 1, edits_there) for end, edits_there in zip(at.tolist(), cost.tolist()))
+
+
+def align(passage: np.ndarray, region: np.ndarray, budget: int) -> int:
+    """How many characters a passage takes at the end of a region, where it ends within `budget` edits.
+
+    Only the diagonals that so many edits can reach are filled, from the end backwards.
     """
-    exact = region.tobytes().find(passage.tobytes())
-    while exact >= 0 and exact % 4:
-        exact = region.tobytes().find(passage.tobytes(), exact + 1)
-    if exact >= 0:
-        return exact // 4, exact // 4 + len(passage), 0
-    width = len(region) - len(passage) + budget + 1
-    if width <= 0:
-        return None
-    far, columns = len(passage) + len(region) + 1, np.arange(width + budget + 1)
-    # Column c of row i stands for region position i + c - budget.
-    cost = np.where(columns >= budget, 0, far)
-    start = columns - budget
+    far, columns = len(passage) + len(region) + 1, np.arange(2 * budget + 1)
+    passage, region = passage[::-1], region[::-1]
+    # Column c of row i stands for i + c - budget characters of the region.
+    cost = np.where(columns >= budget, columns - budget, far)
     for i, char in enumerate(passage, 1):
         at = columns + i - budget
         inside = (at >= 1) & (at <= len(region))
         same = np.zeros(len(columns), dtype=bool)
         same[inside] = region[at[inside] - 1] == char
-        replace = cost + ~same
-        skip = np.append(cost[1:] + 1, far)
-        begin = np.where(skip < replace, np.append(start[1:], 0), start)
-        best = np.where((at >= 0) & (at <= len(region)), np.minimum(replace, skip), far)
-        run = np.minimum.accumulate(best - columns)
-        source = np.maximum.accumulate(np.where(best - columns == run, columns, 0))
-        cost, start = run + columns, begin[source]
-    end = int(np.argmin(np.where((columns + len(passage) - budget) <= len(region), cost, far)))
-    if cost[end] > budget:
-        return None
-    return int(start[end]), end + len(passage) - budget, int(cost[end])
+        best = np.minimum(cost + ~same, np.append(cost[1:] + 1, far))
+        best = np.where(inside | (at == 0), best, far)
+        cost = np.minimum.accumulate(best - columns) + columns
+    taken = columns + len(passage) - budget
+    return int(taken[np.argmin(np.where((taken >= 0) & (taken <= len(region)), cost, far))])
 
 
 def passage_blocks(benchmark: DataFrame, block_characters: int) -> Iterator[list[tuple]]:
-    """The benchmark's (item_id, text) rows in blocks of bounded size; nulls and texts under Q characters are left out."""
+    """The benchmark's (item_id, text) rows in blocks of bounded size; null and empty texts are left out."""
     block, held = [], 0
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        if len(row["text"]) >= Q:
-            block.append((row["item_id"], row["text"]))
-            held += len(row["text"])
+    for row in benchmark.where("text != ''").select("item_id", "text").toLocalIterator():
+        block.append((row["item_id"], row["text"]))
+        held += len(row["text"])
         if held >= block_characters:
             yield block
             block, held = [], 0
@@ -162,9 +240,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.1, bloc
     `docs` needs doc_id and text, `benchmark` item_id and text; other columns are
     ignored.  Returns one row for each place: doc_id, item_id, start_at, end_at
     (characters, end exclusive) and edits.  Case and kinds of white space don't
-    count as edits.  Null texts hold nothing, and a passage of under 8
-    characters is never sought.  Passages of under 80 characters have fewer
-    edits, so that the q-gram lemma leaves a gram to find them by.
+    count as edits.  Null texts hold nothing, and null or empty passages aren't
+    sought.  A passage of under 1 / `rate` characters must be there exactly.
+    Of places less than the allowed edits apart, the best counts, and the first of equals.
 
     The benchmark is taken in blocks of about `block_characters`, each sent to all
     executors and held against all documents, so it may be of any size.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from basketry.llm.decontamination import PassageIndex, find_passages
 
@@ -46,6 +47,39 @@ def test_places_are_those_within_the_edit_budget():
         assert all(distance(passage, text[a:b]) == cost for _, a, b, cost in found)
 
 
+def test_short_passages_have_their_edits():
+    """One edit for each ten characters, down to passages of a single one."""
+    rng = random.Random(13)
+    for size in [*range(1, 45), 55, 70, 79]:
+        passage = "".join(rng.choices("abcdefgh ij", k=size))
+        index = PassageIndex.of([(0, passage)], 0.1)
+        for edits in range(size // 10 + 2):
+            text = prose(12, rng) + changed(passage, edits, rng) + prose(3, rng)
+            true, found = distance(passage, text), index.find(text)
+            assert bool(found) == (true <= size // 10)
+            if found:
+                assert min(f[3] for f in found) == true
+                assert all(distance(passage, text[a:b]) == cost for _, a, b, cost in found)
+
+
+def test_every_exact_place_is_given():
+    assert [f[1:3] for f in PassageIndex.of([(0, "aa")], 0.1).find("aaab aa")] == [(0, 2), (1, 3), (5, 7)]
+
+
+def test_repetitive_texts_take_seconds():
+    """Code-like passages share their indentation everywhere with a long indented text."""
+    rng = random.Random(14)
+    code = lambda n: "\n".join(" " * rng.choice([8, 12, 16]) + prose(2, rng) for _ in range(n))
+    items = [(i, code(10)) for i in range(150)]
+    index = PassageIndex.of(items, 0.1)
+    text = code(2000) + "\n" + changed(items[7][1], 5, rng) + "\n" + code(2500)
+    assert len(text) > 100_000
+    began = time.process_time()
+    found = index.find(text)
+    assert time.process_time() - began < 60
+    assert {f[0] for f in found} == {7}
+
+
 def test_documents_of_all_kinds_and_several_blocks(spark, documents, odd_rows):
     rng = random.Random(12)
     items = [(i, prose(25, rng)) for i in range(6)] + [(50, None), (51, ""), (52, "short")]
