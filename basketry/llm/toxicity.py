@@ -45,17 +45,44 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[rows].sum() + pairs, -30, 30))))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, buckets: int, kept: int = 4096, rank: int = 4, steps: int = 120, seed: int = 7) -> FactorizationMachine:
-    """Learn by Adam on the logistic loss, over the `kept` terms whose presence says most about the label."""
+def telling_terms(owner: np.ndarray, flat: np.ndarray, labels: np.ndarray, buckets: int, common: float = 0.02) -> np.ndarray:
+    """Terms whose presence changes the share of label 1, by themselves or two together.
+
+    Single terms count from five standard errors on.  Pairs are tried among the terms in at
+    least `common` of the rows, as rarer ones seldom meet; there are millions, so a pair must lie eight
+    standard errors from the usual share, besides what its terms tell by themselves.
+    """
+    n = len(labels)
+    share = min(max(float(labels.sum()), 0.5) / max(n, 1), 0.999)
+
+    def told(have: np.ndarray, with_1: np.ndarray) -> np.ndarray:
+        return np.where(have >= 3, np.abs(with_1 - have * share) / np.sqrt(np.maximum(have * share * (1 - share), 1e-9)), 0)
+
+    have = np.bincount(flat, minlength=buckets).astype(float)
+    alone = told(have, np.bincount(flat, weights=labels[owner], minlength=buckets))
+    chosen = alone > 5
+    often = np.nonzero(have >= max(3, common * n))[0]
+    column = np.full(buckets, -1)
+    column[often] = np.arange(len(often))
+    rows = np.zeros((n, len(often)), dtype=np.float32)
+    rows[owner[column[flat] >= 0], column[flat][column[flat] >= 0]] = 1
+    positive = rows[labels > 0]
+    for start in range(0, len(often), 512):
+        part = slice(start, start + 512)
+        pair = told(rows[:, part].T @ rows, positive[:, part].T @ positive)
+        pair[np.arange(pair.shape[0]), np.arange(start, start + pair.shape[0])] = 0  # a term with itself
+        more = pair > 8 + alone[often[part], None] + alone[None, often]
+        chosen[often[part][more.any(axis=1)]] = True
+    return np.nonzero(chosen)[0]
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, buckets: int, rank: int = 4, steps: int = 120, seed: int = 7) -> FactorizationMachine:
+    """Learn by Adam on the logistic loss, over the terms that tell something about the label."""
     n, positive = len(rows), max(float(labels.sum()), 0.5)
     flat = np.concatenate([*rows, np.zeros(0, np.int64)])
     owner = np.repeat(np.arange(n), [len(r) for r in rows])
-    have = np.bincount(flat, minlength=buckets).astype(float)
-    with_1 = np.bincount(flat, weights=labels[owner], minlength=buckets)
     share = min(positive / max(n, 1), 0.999)
-    told = np.where(have >= 3, np.abs(with_1 - have * share) / np.sqrt(np.maximum(have * share * (1 - share), 1e-9)), 0)
-    best = np.argsort(-told, kind="stable")[:kept]
-    best = best[told[best] > 3]
+    best = telling_terms(owner, flat, labels, buckets)
     slot = np.full(buckets, len(best), dtype=np.int32)
     slot[best] = np.arange(len(best))
     at = slot[flat]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from basketry.llm.quality import learn_quality, score_quality
-from basketry.llm.toxicity import fit, learn_toxicity, score_toxicity
+from basketry.llm.toxicity import FactorizationMachine, fit, learn_toxicity, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,24 @@ def test_pairs_of_terms_are_learned():
     alone = max(model.score(np.array([0])), model.score(np.array([1])))
     assert model.score(np.array([0, 1])) > 0.8 and alone < 0.2
     assert abs(float(model.factors[model.slot[0]] @ model.factors[model.slot[1]])) > 0.5
+
+
+def test_terms_that_tell_nothing_alone_are_learned_together():
+    """Exactly one of two terms makes a row toxic, among many terms without meaning."""
+    rng = np.random.default_rng(1)
+    have = rng.random((5000, 2)) < 0.5
+    rows = [np.unique([k for k in (0, 1) if h[k]] + rng.integers(2, 2000, 30).tolist()) for h in have]
+    labels = (have.sum(axis=1) == 1).astype(float)
+    model = fit(rows[:4000], labels[:4000], 2048)
+    assert np.mean([(model.score(r) >= 0.5) == y for r, y in zip(rows[4000:], labels[4000:])]) > 0.97
+
+
+def test_scores_equal_a_plain_sum_over_pairs():
+    rng = np.random.default_rng(2)
+    slot = rng.permutation(12).astype(np.int32)
+    model = FactorizationMachine(slot, rng.normal(size=12), rng.normal(size=(12, 3)), 0.3)
+    for n in range(6):
+        terms = rng.choice(12, n, replace=False)
+        raw = 0.3 + sum(model.weights[slot[t]] for t in terms)
+        raw += sum(model.factors[slot[a]] @ model.factors[slot[b]] for i, a in enumerate(terms) for b in terms[:i])
+        assert model.score(terms) == pytest.approx(1 / (1 + np.exp(-raw)))
