@@ -90,6 +90,58 @@ def build_clean_layer(
     return _counts(spark, [(name, rows[name]) for name in CLEAN_TABLES])
 
 
+CONSTRAINTS = {"orders": Q.order_constraints, "order_lines": Q.line_constraints}
+
+
+def publish_clean_table(store: TableStore, name: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Write one cleaned table and return it as stored; rows that break a constraint leave the last version in place."""
+    run_id = run_id or new_run_id()
+    written = store.stage(rows, "clean", name, run_id)
+    if name in CONSTRAINTS:
+        Q.enforce_constraints(store.spark.read.parquet(store.run_path("clean", name, run_id)), name, CONSTRAINTS[name]())
+    store.publish("clean", name, run_id, written)
+    return store.read("clean", name)
+
+
+def clean_departments(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Clean and store the department lookup."""
+    return publish_clean_table(store or default_store(spark), "departments", build_clean_layer_frames(spark, source_dir).departments.kept)
+
+
+def clean_aisles(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Clean and store the aisle lookup."""
+    return publish_clean_table(store or default_store(spark), "aisles", build_clean_layer_frames(spark, source_dir).aisles.kept)
+
+
+def clean_products(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Clean and store the product catalogue."""
+    return publish_clean_table(store or default_store(spark), "products", build_clean_layer_frames(spark, source_dir).products.kept)
+
+
+def clean_orders(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Clean, date, check and store the order headers."""
+    return publish_clean_table(store or default_store(spark), "orders", build_clean_layer_frames(spark, source_dir).kept_orders)
+
+
+def clean_order_lines(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Clean, enrich, check and store the order lines."""
+    return publish_clean_table(store or default_store(spark), "order_lines", build_clean_layer_frames(spark, source_dir).order_lines.kept)
+
+
+def quarantine(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store every rejected row of the cleaning stage."""
+    run_id = new_run_id()
+    return publish_clean_table(store or default_store(spark), "quarantine", build_clean_layer_frames(spark, source_dir).quarantine(run_id), run_id)
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store how many rows of each entity were rejected for each reason."""
+    store, run_id = store or default_store(spark), new_run_id()
+    rejected = build_clean_layer_frames(spark, source_dir).quarantine(run_id)
+    store.write(quarantine_summary_from(rejected, run_id), "quality", "quarantine_summary", run_id)
+    return store.read("quality", "quarantine_summary")
+
+
 # -- gate ----------------------------------------------------------------------------
 
 
@@ -231,6 +283,17 @@ def evaluation_readiness(spark: SparkSession, source_dir: str, store: TableStore
     return evaluation_readiness_from(store)
 
 
+def publish_anomaly_scan(store: TableStore, evaluation: DataFrame, run_id: str) -> DataFrame:
+    """Store the deviation and severity of every evaluated day."""
+    store.write(A.score(evaluation).select("department", "ds", "actual", "forecast", "model", "deviation_pct", "severity"), "monitor", "anomaly_scan", run_id)
+    return store.read("monitor", "anomaly_scan")
+
+
+def anomaly_scan(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Scan each department's champion forecasts for anomalies and store the result."""
+    return publish_anomaly_scan(store or default_store(spark), PF.champion_holdout_rows(spark, source_dir), new_run_id())
+
+
 def alert_monitor(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Scan the stored evaluation and store an alert for each department whose latest day is HIGH.
 
@@ -242,8 +305,7 @@ def alert_monitor(spark: SparkSession, source_dir: str, store: TableStore | None
         LOG.warning("no alert scan: the evaluation table %s", "is empty" if ready["table_exists"] else "doesn't exist")
         return spark.createDataFrame([], "department string, ds date, deviation_pct double, message string")
     store, run_id = store or default_store(spark), new_run_id()
-    store.write(A.score(store.read(*EVALUATION)), "monitor", "anomaly_scan", run_id)
-    alerts = A.high_alerts(A.latest_per_department(store.read("monitor", "anomaly_scan")))
+    alerts = A.high_alerts(A.latest_per_department(publish_anomaly_scan(store, store.read(*EVALUATION), run_id)))
     store.write(alerts, "monitor", "alerts", run_id)
     return store.read("monitor", "alerts").select("department", "ds", "deviation_pct", "message")
 
