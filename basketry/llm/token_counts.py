@@ -18,8 +18,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Texts of about so many bytes are counted together.
 BATCH_BYTES = 4_000_000
-#: Lengths of so many stretches are remembered in each Python worker.
-REMEMBERED = 800_000
+#: Each Python worker remembers stretches of so many characters together, an entry itself counting as ten.
+REMEMBERED = 12_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -27,7 +27,11 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition), {}, [0]
+
+
+def _room(stretches: list[str]) -> int:
+    return sum(map(len, stretches)) + 10 * len(stretches)
 
 
 def byte_batches(texts: list[str], sizes: list[int], limit: int) -> Iterator[list[str]]:
@@ -52,12 +56,13 @@ def token_lengths(texts: list[str], definition: str) -> list[int]:
     word.  Texts are therefore cut there, and a stretch that occurs again,
     in this or a later batch, is encoded once.
     """
-    tokenizer, known = _tokenizer(definition)
+    tokenizer, known, held = _tokenizer(definition)
     cut = [Counter(STRETCH.findall(t)) for t in texts]
     new = list({s for c in cut for s in c if s not in known})
-    if len(known) + len(new) > REMEMBERED:
+    if held[0] + _room(new) > REMEMBERED:
         known.clear()
-        new = list({s for c in cut for s in c})
+        held[0], new = 0, list({s for c in cut for s in c})
+    held[0] += _room(new)
     for start in range(0, len(new), 10_000):
         part = new[start : start + 10_000]
         known.update(zip(part, map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))))

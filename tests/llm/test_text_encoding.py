@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from basketry.llm import token_counts
 from basketry.llm.piece_encoding import PieceCodec, codec, encode_texts
 from basketry.llm.token_counts import byte_batches, count_tokens
 
@@ -35,6 +36,18 @@ def test_token_counts_equal_the_library(documents, odd_rows, texts):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_memory_goes_by_characters(monkeypatch):
+    """Long texts without spaces are one stretch each, and few of them are remembered."""
+    monkeypatch.setattr(token_counts, "REMEMBERED", 10_000)
+    with open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, known, _ = token_counts._tokenizer(definition)
+    for i in range(30):
+        text = f"{i}" + "\u4e00\u4e8c" * 1000
+        assert token_counts.token_lengths([text, text], definition) == [len(tokenizer.encode(text).ids)] * 2
+        assert sum(map(len, known)) <= 10_000
+
+
 def test_batches_are_cut_by_bytes():
     assert list(byte_batches(["a", "bb", "cccc", "d"], [1, 2, 4, 1], 3)) == [["a", "bb"], ["cccc"], ["d"]]
     assert list(byte_batches([], [], 3)) == []
