@@ -64,12 +64,17 @@ def telling_terms(owner: np.ndarray, flat: np.ndarray, labels: np.ndarray, bucke
     often = np.nonzero(have >= max(3, common * n))[0]
     column = np.full(buckets, -1)
     column[often] = np.arange(len(often))
-    rows = np.zeros((n, len(often)), dtype=np.float32)
-    rows[owner[column[flat] >= 0], column[flat][column[flat] >= 0]] = 1
-    positive = rows[labels > 0]
+    at = column[flat]
+    present = np.zeros((n, len(often)), dtype=bool)
+    present[owner[at >= 0], at[at >= 0]] = True
     for start in range(0, len(often), 512):
         part = slice(start, start + 512)
-        pair = told(rows[:, part].T @ rows, positive[:, part].T @ positive)
+        both = np.zeros((2, len(often[part]), len(often)), dtype=np.float32)
+        for first in range(0, n, 1024):
+            some, positive = present[first : first + 1024].astype(np.float32), labels[first : first + 1024] > 0
+            both[0] += some[:, part].T @ some
+            both[1] += some[positive, part].T @ some[positive]
+        pair = told(*both)
         pair[np.arange(pair.shape[0]), np.arange(start, start + pair.shape[0])] = 0  # a term with itself
         more = pair > 8 + alone[often[part], None] + alone[None, often]
         chosen[often[part][more.any(axis=1)]] = True
