@@ -45,7 +45,7 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[rows].sum() + pairs, -30, 30))))
 
 
-def telling_terms(owner: np.ndarray, flat: np.ndarray, labels: np.ndarray, buckets: int, common: float = 0.02) -> np.ndarray:
+def telling_terms(owner: np.ndarray, flat: np.ndarray, labels: np.ndarray, buckets: int, common: float = 0.05) -> np.ndarray:
     """Terms whose presence changes the share of label 1, by themselves or two together.
 
     Single terms count from five standard errors on.  Pairs are tried among the terms in at
