@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,40 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+#: Numbers or characters handled at a time within one text.
+BLOCK = 512
+
 LEDGER = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value, which is worked out once however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all before it joined (a sum or a maximum, say), beginning with 0.
+
+    Spark copies an array whenever it grows by an item, so numbers are joined in
+    blocks first and the blocks after that; a text with very many matches costs
+    little more for each.
+    """
+
+    def running(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, start, lambda s, n: F.struct(join(s["at"], n).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")))
+
+    def joined(blocks: Column) -> Column:
+        starts = running(F.transform(blocks, lambda b: b["at"]))["all"]
+        return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.transform(b["all"], lambda n: join(start, n))))
+
+    def in_blocks(all_numbers: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(BLOCK))
+        return _once(F.transform(first, lambda i: running(F.slice(all_numbers, i, BLOCK))), joined)
+
+    return _once(numbers, in_blocks)
+
+
 def _spans(text: Column, rule: Rule) -> Column:
     """Start and end (exclusive) of the rule's leftmost matches that don't overlap, in characters."""
     pattern = F.lit(rule.pattern)
@@ -41,14 +73,15 @@ def _spans(text: Column, rule: Rule) -> Column:
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), whole.alias("match"), value.alias("value"))
     none = F.array().cast("array<struct<start:int,end:int>>")
 
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        found = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= rule.least, F.concat(seen["spans"], found)).otherwise(seen["spans"]).alias("spans"))
+    def sizes(part: Column) -> Column:
+        return F.struct(*[F.coalesce(F.length(part[c]), F.lit(0)).alias(c) for c in ("gap", "match", "value")])
+
+    def placed(found: Column) -> Column:
+        before = _before(F.transform(found, lambda p: p["gap"] + p["match"]), lambda a, b: a + b)
+        spans = F.zip_with(found, before, lambda p, at: F.struct((at + p["gap"]).alias("start"), (at + p["gap"] + p["match"]).alias("end"), p["value"].alias("size")))
+        return F.transform(F.filter(spans, lambda s: s["size"] >= rule.least), lambda s: F.struct(s["start"], s["end"]))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    return F.when(text.rlike(rule.pattern), _once(F.transform(parts, sizes), placed)).otherwise(none)
 
 
 def scan_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -61,12 +94,15 @@ def scan_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules: tupl
     was scanned, without spans where nothing was found.
     """
     text = F.coalesce(versions["text"], F.lit(""))
-    blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
+    named = versions.select(F.sha2(text, 256).alias("blob"), text.alias("text"))
     if ledger is None:
-        blobs = blobs.withColumn("seen", F.array().cast("array<string>"))
+        blobs = named.groupBy("blob").agg(F.first("text").alias("text")).withColumn("seen", F.array().cast("array<string>"))
     else:
         done = ledger.groupBy("blob").agg(F.collect_set(F.concat_ws(":", "kind", "version")).alias("seen"))
-        blobs = blobs.join(done, "blob", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
+        asked = named.select("blob").distinct().join(done, "blob", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<string>")))
+        # Spark broadcasts these hashes while they are few, and then moves no text that is known.
+        fresh = stored(asked.where(~F.forall(F.array(*[F.lit(f"{r.kind}:{r.version}") for r in rules]), lambda r: F.array_contains("seen", r))), "unseen-blobs")
+        blobs = named.join(fresh, "blob").groupBy("blob").agg(F.first("text").alias("text"), F.first("seen").alias("seen"))
     found = F.array(
         *[
             F.when(
@@ -102,13 +138,24 @@ def find_secrets(versions: DataFrame, key: str, ledger: DataFrame | None = None,
 
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """The text with each span, or run of overlapping spans, replaced by `mask`."""
+    """The text with each span, or run of overlapping spans, replaced by `mask`; `spans` go by start."""
+
+    def gaps(found: Column) -> Column:
+        """What lies before each run of spans, and after the last."""
+        ends = _before(F.transform(found, lambda s: s["end"]), F.greatest)
+        between = F.zip_with(found, ends, lambda s, at: F.struct(at.alias("start"), s["start"].alias("end"), (s["start"] >= at).alias("apart")))
+        last = F.struct(F.array_max(F.transform(found, lambda s: s["end"])).alias("start"), F.length(text).alias("end"), F.lit(True).alias("apart"))
+        return F.filter(F.concat(between, F.array(last)), lambda g: g["apart"])
+
+    def cut(pieces: Column) -> Column:
+        """The gaps' characters, each looked up in the pieces that it touches."""
+
+        def characters(gap: Column) -> Column:
+            first = F.floor(gap["start"] / BLOCK).cast("int")
+            touched = F.slice(pieces, first + 1, F.ceil(gap["end"] / BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(touched, ""), gap["start"] - first * BLOCK + 1, gap["end"] - gap["start"])
 
-    def step(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        gap = F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(fresh, gap).otherwise(done["text"]).alias("text"))
+        return F.array_join(F.transform(gaps(spans), characters), mask)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = F.aggregate(spans, start, step, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _once(pieces, cut)).otherwise(text)
