@@ -20,11 +20,13 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     Returns conv_id, place (from 1), role, text, p1 and p2.  The hash of a prefix
     combines by exclusive or the 64-bit hashes of (place, role, text) of its
     turns, under two seeds, so each turn updates the one before, and the
-    prefixes of one long conversation can be worked out in several tasks.
+    prefixes of one long conversation can be worked out in several tasks.  Turns
+    with one number go by a hash of role and text, so that no texts are sampled to sort them.
     """
     known = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    chunks = in_chunks(known.where("conv_id is not null").distinct(), "conv_id", ["turn", "role", "text"], "turns")
-    order = Window.partitionBy("conv_id", "chunk").orderBy("turn", "role", "text")
+    known = known.where("conv_id is not null").distinct().withColumn("text_hash", F.xxhash64("role", "text"))
+    chunks = in_chunks(known, "conv_id", ["turn", "text_hash"], "turns")
+    order = Window.partitionBy("conv_id", "chunk").orderBy("turn", "text_hash", "role", "text")
     rows = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     sizes = chunks.groupBy("conv_id", "chunk").agg(F.count("*").alias("n"))
     offsets = stored(sizes.select("conv_id", "chunk", F.coalesce(F.sum("n").over(rows), F.lit(0)).alias("offset")), "turn-offsets")
@@ -43,7 +45,7 @@ def render_conversations(turns: DataFrame, turns_per_part: int = 64) -> DataFram
     `turns` needs conv_id, turn, role and text; other columns are ignored.  A
     conversation that equals the first turns of another is an earlier snapshot and
     goes; of equal conversations the one with the smallest conv_id stays.
-    Turns go by turn, then role and text; exact repeats of a turn count once;
+    Turns go by turn, then a hash of role and text; exact repeats of a turn count once;
     null roles and texts count as empty, and turns without conv_id belong to no
     conversation and are left out.
 
@@ -53,7 +55,8 @@ def render_conversations(turns: DataFrame, turns_per_part: int = 64) -> DataFram
     """
     prefixes = stored(turn_prefixes(turns), "turn-prefixes")
     key = ["place", "p1", "p2"]
-    ends = prefixes.groupBy("conv_id").agg(F.max_by(F.struct(*key), "place").alias("end")).select("conv_id", "end.*")
+    # Stored, so that Spark can split the joins with it where one conversation has very many turns.
+    ends = stored(prefixes.groupBy("conv_id").agg(F.max_by(F.struct(*key), "place").alias("end")).select("conv_id", "end.*"), "conversation-ends")
     whole = ends.groupBy(*key).agg(F.min("conv_id").alias("conv_id"))
     # A prefix that isn't the end of its own conversation has a turn after it.
     continued = prefixes.select("conv_id", *key).join(ends.select("conv_id", F.col("place").alias("last")), "conv_id").where("place < last").select(*key).distinct()
