@@ -1,54 +1,32 @@
 """Keep the cleaned orders, the wide line table and daily demand current from landing files.
 
-Two ``foreachBatch`` handlers share one state folder (see :class:`CommitLog`):
-
-* orders: each batch's rows are checked with the order row rules; rejects are
-  appended to the quarantine, valid versions to the version log.  For the
-  order ids in the batch the surviving version is re-chosen over all
-  versions seen so far (the same total order as the batch job), and every
-  customer touched is re-dated, so a late order 1 moves earlier dates.
-* lines: the same for lines keyed by (order, product); a line whose order is
-  not known yet is held, not quarantined, and is re-evaluated whenever its
-  order changes.
-
-Both keep daily demand: the old lines of the touched orders are subtracted and
-the new ones added.  Orders lie in buckets by customer, lines and versions by
-order, and a batch reads and rewrites only the buckets that it touches.
-
-After all input is read the tables equal the batch jobs' results regardless
-of how the input was cut into batches.  Run one handler at a time on a state
-folder: both rewrite the line table.
+Spark's own file sink collects what arrives: each micro-batch is judged row by
+row and appended to the folder of its table, and the sink's log and the
+checkpoint beside it see to it that a batch redone after a stop counts once.
+:meth:`StreamedTables.refresh` then works out the current tables from all rows
+that have arrived, with the operators of the batch jobs.  A late order 1 thus
+moves its customer's earlier dates, a line that came before its order joins it,
+and late lines change old days of demand, whatever the files' order and cut.
+
+A micro-batch costs as much as its own rows.  A refresh costs as much as
+cleaning the whole history, so its interval is a choice of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import cleaning as C
-from basketry.operators import marts as M
-from basketry.operators.dates import add_order_dates
+from basketry.operators.marts import department_daily_demand
+from basketry.session import new_run_id
 from basketry.sources.raw import SOURCE_SCHEMAS, data_columns
 from basketry.sources.scratch import stored
-from basketry.streaming.log import CommitLog
+from basketry.sources.store import TableStore
 
-ORDER_VERSION_SCHEMA = T.StructType(
-    SOURCE_SCHEMAS["shop_orders"].fields + [T.StructField("_eval_set", T.StringType())]
-)
-ORDER_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("eval_set", T.StringType()),
-        T.StructField("order_number", T.IntegerType()),
-        T.StructField("order_dow", T.IntegerType()),
-        T.StructField("order_hour", T.IntegerType()),
-        T.StructField("days_since_prior", T.DoubleType()),
-        T.StructField("est_order_date", T.DateType()),
-    ]
-)
-LINE_VERSION_SCHEMA = T.StructType(
+LINE_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
         T.StructField("product_id", T.LongType()),
@@ -59,173 +37,67 @@ LINE_VERSION_SCHEMA = T.StructType(
         T.StructField("ingested_at", T.TimestampType()),
     ]
 )
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("entity", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("raw_record", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("quarantined_at", T.TimestampType()),
-    ]
-)
-DEMAND_SCHEMA = T.StructType(
-    [
-        T.StructField("ds", T.DateType()),
-        T.StructField("department", T.StringType()),
-        T.StructField("items", T.LongType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("reordered_items", T.LongType()),
-    ]
-)
-
+LAYER = "streamed"
 
-LINE_KEYS = ("order_id", "product_id", "add_to_cart_order", "reordered")
 
+class StreamedTables:
+    """Tables under one shared folder, fed by one landing folder of orders and one of order lines."""
 
-class DemandState:
-    """The incrementally maintained tables under one shared folder."""
-
-    def __init__(self, spark: SparkSession, root: str, products: DataFrame, buckets: int = 64):
-        self.log = CommitLog(spark, root, buckets)
+    def __init__(self, spark: SparkSession, root: str, products: DataFrame):
+        """``products`` is the cleaned catalogue."""
+        self.spark = spark
+        self.root = root.rstrip("/")
         self.products = products
-
-    # -- readers ---------------------------------------------------------------
-    def orders(self) -> DataFrame:
-        return self.log.current("orders", ORDER_SCHEMA)
-
-    def lines(self) -> DataFrame:
-        return self.log.current("order_lines", _line_schema())
-
-    def demand(self) -> DataFrame:
-        return self.log.current("daily_demand", DEMAND_SCHEMA)
-
-    def quarantine(self) -> DataFrame:
-        """Rule rejects as they arrived, duplicates among all versions seen, and lines still without a parent."""
-        orders = C.flag_order_duplicates(_unjudged(self.log.added("order_versions", ORDER_VERSION_SCHEMA)))
-        lines = C.flag_line_duplicates(_unjudged(self.log.added("line_versions", LINE_VERSION_SCHEMA)))
-        held = C.attach_line_parents(lines.where(F.col(C.REASON).isNull()), self.orders(), self.products)
-        late = [
-            C.Cleaned("orders", orders, C.keep_orders, tuple(data_columns("shop_orders")), True),
-            C.Cleaned("order_lines", lines, C.keep_order_lines, LINE_KEYS, True),
-            C.Cleaned("order_lines", held.where(F.col(C.REASON).isNotNull()), C.keep_order_lines, LINE_KEYS, True),
-        ]
-        rejects = self.log.added("quarantine", QUARANTINE_SCHEMA)
-        for part in late:
-            rejects = rejects.unionByName(part.quarantine("stream"))
-        return rejects
-
-    # -- handlers --------------------------------------------------------------
-    def _reject(self, flagged: DataFrame, entity: str, raw_columns: tuple[str, ...], attempt: str) -> None:
-        rejects = C.Cleaned(entity, flagged, lambda f: f, raw_columns, True).quarantine(attempt)
-        self.log.write(rejects, "quarantine", attempt, "raw_record")
-
-    def on_orders(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
-        """Merge a batch of order exports.  ``source`` tells streams apart whose batches count from 0 each."""
-        stream = f"orders:{source}"
-        if self.log.committed(stream, batch_id):
-            return
-        attempt = self.log.new_attempt(batch_id)
-        flagged = C.flag_order_rows(batch)
-        self._reject(flagged, "orders", tuple(data_columns("shop_orders")), attempt)
-        valid = flagged.where(F.col(C.REASON).isNull()).select(*ORDER_VERSION_SCHEMA.names)
-        arrived = self.log.write(valid, "order_versions", attempt, "order_id")
-
-        ids = arrived.select("order_id").distinct()
-        versions = self._order_versions(ids, attempt)
-        winners = C.kept_orders_undated(C.flag_order_duplicates(_unjudged(versions)))
-        # The customer who held an order before is among the order's versions.
-        users = versions.select("user_id").distinct()
-        parts = self.log.buckets_of(users, "user_id")
-        others = self.log.current("orders", ORDER_SCHEMA, parts).join(ids, "order_id", "left_anti")
-        undated = others.join(users, "user_id", "left_semi").drop("est_order_date").unionByName(winners)
-        dated = add_order_dates(undated).select(*ORDER_SCHEMA.names)
-        orders = self.log.write(others.join(users, "user_id", "left_anti").unionByName(dated), "orders", attempt, "user_id")
-
-        touched = orders.join(users, "user_id", "left_semi").select("order_id").union(ids).distinct()
-        replaced = {"orders": parts} | self._refresh_lines(touched, orders, attempt, None)
-        self.log.commit(stream, batch_id, attempt, replaced, ["quarantine", "order_versions"])
-
-    def on_lines(self, batch: DataFrame, batch_id: int, source: str = "") -> None:
-        """Merge a batch of order lines; ``source`` as for :meth:`on_orders`."""
-        stream = f"lines:{source}"
-        if self.log.committed(stream, batch_id):
-            return
-        attempt = self.log.new_attempt(batch_id)
-        flagged = C.flag_line_rows(batch)
-        self._reject(flagged, "order_lines", LINE_KEYS, attempt)
-        valid = flagged.where(F.col(C.REASON).isNull()).select(*LINE_VERSION_SCHEMA.names)
-        touched = self.log.write(valid, "line_versions", attempt, "order_id").select("order_id").distinct()
-        users = self._order_versions(touched).select("user_id")
-        orders = self.log.current("orders", ORDER_SCHEMA, self.log.buckets_of(users, "user_id"))
-        replaced = self._refresh_lines(touched, orders, attempt, attempt)
-        self.log.commit(stream, batch_id, attempt, replaced, ["quarantine", "line_versions"])
-
-    def _order_versions(self, ids: DataFrame, attempt: str | None = None) -> DataFrame:
-        parts = self.log.buckets_of(ids, "order_id")
-        return self.log.added("order_versions", ORDER_VERSION_SCHEMA, parts, attempt).join(ids, "order_id", "left_semi")
-
-    def _refresh_lines(self, touched: DataFrame, orders: DataFrame, attempt: str, arrived: str | None) -> dict[str, list[int]]:
-        """Work out the kept lines of the touched orders anew and move daily demand by the difference.
-
-        ``orders`` must hold every touched order that is kept; ``arrived`` is the
-        attempt if it brought lines.  Returns the buckets replaced.
+        self.store = TableStore(spark, f"{self.root}/tables")
+
+    # -- arriving rows ---------------------------------------------------------
+    def take_orders(self, landing_dir: str, files_per_batch: int = 1000) -> None:
+        """Take in the order files that landed since the last call, and stop."""
+        self._take("orders", landing_dir, SOURCE_SCHEMAS["shop_orders"], C.flag_order_rows, files_per_batch)
+
+    def take_lines(self, landing_dir: str, files_per_batch: int = 1000) -> None:
+        """Take in the files of order lines that landed since the last call, and stop."""
+        self._take("order_lines", landing_dir, LINE_SCHEMA, C.flag_line_rows, files_per_batch)
+
+    def _take(self, table: str, landing_dir: str, schema: T.StructType, judge: Callable[[DataFrame], DataFrame], files_per_batch: int) -> None:
+        landed = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+        sink = judge(landed).writeStream.format("parquet").option("checkpointLocation", f"{self.root}/checkpoints/{table}")
+        # Raises where the stream failed.
+        sink.trigger(availableNow=True).start(f"{self.root}/arrived/{table}").awaitTermination()
+
+    def _arrived(self, table: str, schema: T.StructType, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All rows taken in so far, each with the reason of the row rule that it breaks."""
+        none = judge(self.spark.createDataFrame([], schema))
+        log = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/arrived/{table}/_spark_metadata")
+        if not log.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+            return none
+        return self.spark.read.schema(none.schema).parquet(f"{self.root}/arrived/{table}")
+
+    # -- current tables --------------------------------------------------------
+    def refresh(self) -> None:
+        """Bring orders, order_lines, daily_demand and quarantine up to date with all that has arrived.
+
+        All four are written before the first is published, so a refresh that fails
+        leaves the tables as they were.  A line without a known order is in the
+        quarantine until a refresh after its order's arrival.
         """
-        parts = self.log.buckets_of(touched, "order_id")
-        versions = self.log.added("line_versions", LINE_VERSION_SCHEMA, parts, arrived).join(touched, "order_id", "left_semi")
-        single = C.flag_line_duplicates(_unjudged(versions)).where(F.col(C.REASON).isNull())
-        fresh = C.keep_order_lines(C.attach_line_parents(single, orders, self.products)).select(*C.LINE_COLUMNS)
-        before = self.log.current("order_lines", _line_schema(), parts)
-        others = before.join(touched, "order_id", "left_anti")
-        after = self.log.write(others.unionByName(fresh), "order_lines", attempt, "order_id")
-
-        # All lines of an order are on one side, so that numbers of orders add up too.
-        counts = ["items", "orders", "reordered_items"]
-        gone = M.department_daily_demand(before.join(touched, "order_id", "left_semi"))
-        come = M.department_daily_demand(after.join(touched, "order_id", "left_semi"))
-        change = come.unionByName(gone.select("ds", "department", *[(-F.col(c)).alias(c) for c in counts]))
-        change = change.groupBy("ds", "department").agg(*[F.sum(c).alias(c) for c in counts])
-        change = stored(change.where(" or ".join(f"{c} != 0" for c in counts)), "demand-change")
-        days = self.log.buckets_of(change, "ds")
-        demand = self.log.current("daily_demand", DEMAND_SCHEMA, days).unionByName(change)
-        demand = demand.groupBy("ds", "department").agg(*[F.sum(c).alias(c) for c in counts]).where("items > 0")
-        self.log.write(demand, "daily_demand", attempt, "ds")
-        return {"order_lines": parts, "daily_demand": days}
-
-
-def _unjudged(versions: DataFrame) -> DataFrame:
-    return versions.withColumn(C.REASON, F.lit(None).cast("string"))
-
-
-def _line_schema() -> T.StructType:
-    types = {
-        "order_id": T.LongType(), "product_id": T.LongType(), "add_to_cart_order": T.IntegerType(),
-        "reordered": T.IntegerType(), "source_split": T.StringType(), "user_id": T.LongType(),
-        "eval_set": T.StringType(), "order_number": T.IntegerType(), "order_dow": T.IntegerType(),
-        "order_hour": T.IntegerType(), "days_since_prior": T.DoubleType(), "est_order_date": T.DateType(),
-        "product_name": T.StringType(), "aisle_id": T.LongType(), "aisle_name": T.StringType(),
-        "department_id": T.LongType(), "department_name": T.StringType(),
-    }
-    return T.StructType([T.StructField(c, types[c]) for c in C.LINE_COLUMNS])
-
-
-def run_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint: str, handler) -> None:
-    """Process every file under ``landing_dir`` (one file per micro-batch) and stop.
-
-    The checkpoint records which files were processed, so a restarted run
-    resumes with the first unprocessed file; the handler's commit log makes a
-    replayed batch a no-op.  ``handler`` takes the batch, its number and the
-    checkpoint, because each new checkpoint numbers its batches from 0.
-    """
-    query = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing_dir)
-        .writeStream.foreachBatch(lambda batch, number: handler(batch, number, checkpoint))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+        run_id = new_run_id()
+        flagged = C.flag_order_duplicates(self._arrived("orders", SOURCE_SCHEMAS["shop_orders"], C.flag_order_rows))
+        orders = C.Cleaned("orders", stored(flagged, "streamed-orders"), C.keep_orders, tuple(data_columns("shop_orders")), True)
+        dated = stored(orders.kept, "streamed-order-dates")
+        unique = C.flag_line_duplicates(self._arrived("order_lines", LINE_SCHEMA, C.flag_line_rows))
+        lines = C.with_parents(unique, dated, self.products)
+        lines = lines.rebase(stored(lines.flagged, "streamed-lines"))
+        tables = {
+            "orders": dated,
+            "order_lines": lines.kept,
+            "daily_demand": department_daily_demand(lines.kept),
+            "quarantine": C.union_quarantine([orders, lines], run_id),
+        }
+        rows = {name: self.store.stage(df, LAYER, name, run_id) for name, df in tables.items()}
+        for name, n in rows.items():
+            self.store.publish(LAYER, name, run_id, n)
+
+    def read(self, table: str) -> DataFrame:
+        """orders, order_lines, daily_demand or quarantine, as of the last refresh."""
+        return self.store.read(LAYER, table)
