@@ -9,11 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from basketry.llm.labelled import held_out, learning_sample
+from basketry.llm.labelled import held_out, learning_labels
+from basketry.sources.scratch import stored
 
 SIGNS = re.compile(r"[^\w\s]")
 ENDS = (".", "!", "?", ":", '"')
@@ -76,43 +79,78 @@ class PairwiseRanking:
         return 1 / (1 + np.exp(-np.clip(self.strength(rows) - self.threshold + shift, -30, 30)))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = 100_000, steps: int = 12, penalty: float = 20.0, seed: int = 7) -> PairwiseRanking:
-    """Learn from pairs of a good and a poor document.
+def numbers(column: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return np.asarray(column.flatten(), dtype=float).reshape(len(column), -1)
+
+
+def preferences(rows: DataFrame, others: DataFrame, count: int) -> DataFrame:
+    """Compare every document of `rows` with one of the `count` documents of the other kind.
+
+    The others are dealt to lists of about 50, and each document picks one from a
+    list, both by hashes of the ids.  So no list grows with the tables, and the
+    pairs are the same in each run.
+    """
+    lists = F.lit(max(count // 50, 1))
+    met = others.groupBy(F.pmod(F.xxhash64("id"), lists).alias("list")).agg(F.sort_array(F.collect_list("features")).alias("met"))
+    dealt = rows.withColumn("list", F.pmod(F.xxhash64("id", F.lit("list")), lists)).join(met, "list")
+    return dealt.select("label", "features", F.get("met", F.pmod(F.xxhash64("id", F.lit("place")), F.size("met"))).alias("other"))
+
+
+def fit(rows: DataFrame, penalty: float = 2e-4) -> PairwiseRanking:
+    """Learn from pairs of a good and a poor document; every row of `rows` (id, features, label) is in one at least.
 
     The probability that the good one is preferred is the logistic function of
-    the difference in strength (Bradley-Terry); its log-likelihood, less a
-    penalty on the weights, is maximised by Newton's method.  The threshold is
-    the quantile of the strengths that leaves out the share of poor documents.
+    the difference in strength (Bradley-Terry); its mean log-likelihood, less a
+    penalty on the weights, is maximised.  The threshold is the quantile of all
+    strengths that leaves out the share of poor documents.
     Without both kinds of documents there are no pairs, and all documents pass.
     """
-    centre, spread = (rows.mean(axis=0), rows.std(axis=0) + 1e-6) if len(rows) else (np.zeros(rows.shape[1]), np.ones(rows.shape[1]))
-    model = PairwiseRanking(centre, spread, np.zeros(2 * rows.shape[1]), 0.0)
-    good, poor = np.nonzero(labels == 1)[0], np.nonzero(labels == 0)[0]
-    if not len(good) or not len(poor):
+    width = len(features(""))
+    moments = [f(F.col("features")[k]) for f in (F.avg, F.stddev_pop) for k in range(width)]
+    n, n_good, *found = rows.agg(F.count("label"), F.count_if(F.col("label") == 1), *moments).first()
+    centre, spread = np.array(found, dtype=float).reshape(2, -1) if n else (np.zeros(width), np.ones(width))
+    model = PairwiseRanking(centre, spread + 1e-6, np.zeros(2 * width), 0.0)
+    if n_good in (0, n):
         return model
-    x, rng = model.inputs(rows), np.random.default_rng(seed)
-    gap = x[rng.choice(good, pairs)] - x[rng.choice(poor, pairs)]
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(gap @ model.weights, -30, 30)))
-        slope = gap.T @ (1 - p) - penalty * model.weights
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap + penalty * np.eye(gap.shape[1])
-        model.weights = model.weights + np.linalg.solve(curve, slope)
-    model.threshold = float(np.quantile(x @ model.weights, len(poor) / len(labels)))
+    good, poor = rows.where("label = 1"), rows.where("label = 0")
+
+    def gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gap = model.inputs(numbers(batch["features"])) - model.inputs(numbers(batch["other"]))
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(list(gap), pa.list_(pa.float64()))], ["label", "gap"])
+
+    pairs = preferences(good, poor, n - n_good).unionByName(preferences(poor, good, n_good))
+    pairs = pairs.mapInArrow(gaps, "label int, gap array<double>").select("label", array_to_vector("gap").alias("gap"))
+    learner = LogisticRegression(featuresCol="gap", regParam=penalty, fitIntercept=False, standardization=False)
+    # Rounded, as the last digits of sums depend on which task ended first.
+    model.weights = learner.fit(pairs).coefficients.toArray().round(6)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(model.strength(numbers(batch["features"])))], ["strength"])
+
+    # Counting equal values keeps the exact quantile small, so they are rounded too.
+    strength = rows.select("features").mapInArrow(strengths, "strength double").select(F.round("strength", 3).alias("strength"))
+    model.threshold = strength.agg(F.percentile("strength", F.lit((n - n_good) / n))).first()[0]
     return model
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> PairwiseRanking:
-    """Learn from up to `rows` labelled documents that aren't held out; labels.quality is 1 for good documents."""
+def learn_quality(docs: DataFrame, labels: DataFrame) -> PairwiseRanking:
+    """Learn from all labelled documents that aren't held out; labels.quality is 1 for good documents, 0 for poor ones.
+
+    Texts stay where they are: only their features are joined with the labels.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t.as_py()) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1)], ["features", "label"])
+            found = [features(t.as_py() or "") for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.list_(pa.float64()))], ["id", "features"])
 
-    found = learning_sample(docs, labels, "quality", rows).mapInArrow(run, "features array<double>, label int").toArrow()
-    table = np.array([[*x, y] for x, y in zip(found["features"].to_pylist(), found["label"].to_pylist())], dtype=float).reshape(-1, len(features("")) + 1)
-    table = table[np.lexsort(table.T)]  # a fixed order, whichever task ended first
-    return fit(table[:, :-1], table[:, -1])
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("id").isNotNull() & ~held_out(F.col("id")))
+    measured = texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, features array<double>")
+    known = learning_labels(labels, "quality").where("label in (0, 1)")
+    return fit(stored(measured.join(known, "id").distinct(), "quality-features"))
 
 
 def quality_score(text: Column, model: PairwiseRanking, at_threshold: float = 0.3) -> Column:

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from basketry.llm.quality import learn_quality, score_quality
+from basketry.llm.quality import learn_quality, preferences, score_quality
 from basketry.llm.toxicity import FactorizationMachine, fit, learn_toxicity, score_toxicity
 
 
@@ -48,6 +48,23 @@ def test_without_labels_every_document_still_gets_a_score(spark, documents, odd_
     assert score(documents(odd_rows), learn(documents(odd_rows), none)).count() == len(odd_rows)
 
 
+def test_quality_is_learned_from_every_labelled_document(spark, documents):
+    """One poor document among thousands of good ones still counts, and each document is in a pair."""
+    learned = [i for i in range(30_000) if zlib.crc32(str(i).encode()) % 5]
+    docs = documents([(i, "A calm line of prose." if i != learned[-1] else "BUY !! BUY !! BUY !!") for i in learned])
+    labels = spark.createDataFrame([(i, int(i != learned[-1])) for i in learned], "doc_id long, quality int")
+    model = learn_quality(docs, labels)
+    wrong = [r.doc_id for r in score_quality(docs, model).where("predicted = 0").collect()]
+    assert wrong == [learned[-1]]
+
+    rows = spark.range(1000).selectExpr("id", "array(double(id)) features", "int(id >= 300) label")
+    good, poor = rows.where("label = 1"), rows.where("label = 0")
+    for some, others, n in [(good, poor, 300), (poor, good, 700)]:
+        pairs = preferences(some, others, n).collect()
+        assert sorted(p.features[0] for p in pairs) == sorted(r.id for r in some.collect())
+        assert all((p.other[0] >= 300) != (p.features[0] >= 300) for p in pairs)
+
+
 def test_pairs_of_terms_are_learned():
     """Two terms are harmless alone and toxic together, which no sum of weights can express."""
     rng = np.random.default_rng(6)
