@@ -38,13 +38,15 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 LAYER = "streamed"
+# All lines that have arrived, each with its order and product or the reason why it is rejected.
+JUDGED_LINES = "judged_order_lines"
 
 
 class StreamedTables:
     """Tables under one shared folder, fed by one landing folder of orders and one of order lines."""
 
-    def __init__(self, spark: SparkSession, root: str, products: DataFrame):
-        """``products`` is the cleaned catalogue."""
+    def __init__(self, spark: SparkSession, root: str, products: DataFrame | None = None):
+        """``products`` is the cleaned catalogue, which only order lines need."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.products = products
@@ -61,7 +63,7 @@ class StreamedTables:
 
     def _take(self, table: str, landing_dir: str, schema: T.StructType, judge: Callable[[DataFrame], DataFrame], files_per_batch: int) -> None:
         landed = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-        sink = judge(landed).writeStream.format("parquet").option("checkpointLocation", f"{self.root}/checkpoints/{table}")
+        sink = judge(landed).writeStream.format("parquet").option("compression", "zstd").option("checkpointLocation", f"{self.root}/checkpoints/{table}")
         # Raises where the stream failed.
         sink.trigger(availableNow=True).start(f"{self.root}/arrived/{table}").awaitTermination()
 
@@ -77,27 +79,36 @@ class StreamedTables:
     def refresh(self) -> None:
         """Bring orders, order_lines, daily_demand and quarantine up to date with all that has arrived.
 
-        All four are written before the first is published, so a refresh that fails
+        All are written before the first is published, so a refresh that fails
         leaves the tables as they were.  A line without a known order is in the
-        quarantine until a refresh after its order's arrival.
+        quarantine until a refresh after its order's arrival.  Lines are stored once, with
+        the reason of each rejected one, and :meth:`read` picks the kept ones.
+
+        Without a catalogue only orders and their quarantine are worked out.
         """
         run_id = new_run_id()
+        rows: dict[str, int] = {}
+
+        def staged(df: DataFrame, name: str) -> DataFrame:
+            rows[name] = self.store.stage(df, LAYER, name, run_id)
+            return self.spark.read.schema(df.schema).parquet(self.store.run_path(LAYER, name, run_id))
+
         flagged = C.flag_order_duplicates(self._arrived("orders", SOURCE_SCHEMAS["shop_orders"], C.flag_order_rows))
         orders = C.Cleaned("orders", stored(flagged, "streamed-orders"), C.keep_orders, tuple(data_columns("shop_orders")), True)
-        dated = stored(orders.kept, "streamed-order-dates")
-        unique = C.flag_line_duplicates(self._arrived("order_lines", LINE_SCHEMA, C.flag_line_rows))
-        lines = C.with_parents(unique, dated, self.products)
-        lines = lines.rebase(stored(lines.flagged, "streamed-lines"))
-        tables = {
-            "orders": dated,
-            "order_lines": lines.kept,
-            "daily_demand": department_daily_demand(lines.kept),
-            "quarantine": C.union_quarantine([orders, lines], run_id),
-        }
-        rows = {name: self.store.stage(df, LAYER, name, run_id) for name, df in tables.items()}
+        dated = staged(orders.kept, "orders")
+        judged = [orders]
+        if self.products is not None:
+            unique = C.flag_line_duplicates(self._arrived("order_lines", LINE_SCHEMA, C.flag_line_rows))
+            lines = C.with_parents(unique, dated, self.products)
+            lines = lines.rebase(staged(lines.flagged, JUDGED_LINES))
+            staged(department_daily_demand(lines.kept), "daily_demand")
+            judged.append(lines)
+        staged(C.union_quarantine(judged, run_id), "quarantine")
         for name, n in rows.items():
             self.store.publish(LAYER, name, run_id, n)
 
     def read(self, table: str) -> DataFrame:
         """orders, order_lines, daily_demand or quarantine, as of the last refresh."""
+        if table == "order_lines":
+            return C.keep_order_lines(self.store.read(LAYER, JUDGED_LINES))
         return self.store.read(LAYER, table)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from basketry.operators.cleaning import LINE_COLUMNS
 from basketry.sources.raw import SOURCE_SCHEMAS
 from basketry.streaming.incremental import LINE_SCHEMA, StreamedTables
 
@@ -83,6 +84,25 @@ def test_a_stream_stopped_half_way_goes_on_without_loss_or_repeats(shop):
     assert shop.reasons() == []
 
 
+def test_lines_are_stored_once(shop):
+    shop.land_orders((1, 1, 9))
+    shop.land_lines(1, 3)
+    shop.tables.take_orders(f"{shop.folder}/orders")
+    shop.tables.take_lines(f"{shop.folder}/lines")
+    shop.tables.refresh()
+    assert {f.name for f in (shop.folder / "state" / "tables" / "streamed").iterdir()} == {"orders", "judged_order_lines", "daily_demand", "quarantine"}
+    assert shop.tables.read("order_lines").columns == LINE_COLUMNS
+
+
+def test_orders_are_kept_without_a_catalogue(shop):
+    shop.land_orders((1, 1, 9), (2, 1, 30))
+    shop.tables = StreamedTables(shop.spark, f"{shop.folder}/state")
+    shop.tables.take_orders(f"{shop.folder}/orders")
+    shop.tables.refresh()
+    assert shop.ids("orders") == [1] and shop.reasons() == [("orders", "invalid_order_hour")]
+    assert not shop.tables.store.exists("streamed", "daily_demand")
+
+
 def test_a_failed_refresh_leaves_all_tables_as_they_were(shop, monkeypatch):
     shop.land_orders((1, 1, 9))
     shop.tables.take_orders(f"{shop.folder}/orders")
