@@ -15,6 +15,7 @@ from basketry.llm.quality import learn_quality, quality_score
 from basketry.llm.queries import table, tokenizer_path
 from basketry.llm.secret_scan import find_secrets, masked
 from basketry.llm.simhash import near_duplicates
+from basketry.operators.joins import held_whole
 from basketry.sources.scratch import stored
 
 
@@ -45,14 +46,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask, and bring n_chars, where there is one, up to date."""
+    """Replace secrets in the texts by a mask, and bring n_chars, where there is one, up to date.
+
+    Only texts that hold secrets are moved to their spans; all others stay where they are.
+    """
     named = _with_hash(docs)
     found, _ = find_secrets(named, "_text")
     spans = stored(found.where("size(spans) > 0").groupBy("_text").agg(F.first("spans").alias("_spans")), "masks")
     text = masked(F.col("text"), F.col("_spans"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    joined = named.join(spans, "_text", "left")
-    return joined.select(*[F.when(F.col("_spans").isNotNull(), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in docs.columns])
+    telling = _few(spans.select("_text"))
+    joined = named.join(telling, "_text", "left_semi").join(spans, "_text")
+    mended = joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return named.join(telling, "_text", "left_anti").select(docs.columns).unionByName(mended)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -65,8 +71,14 @@ def _with_hash(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """Stored keys, held whole by every executor up to two million, so that texts needn't be moved to them."""
+    return held_whole(keys, 2_000_000)
+
+
 def _without(docs: DataFrame, gone: DataFrame, key: str) -> DataFrame:
-    return docs.join(gone, key, "left_anti").drop(key)
+    """Leave out the rows whose `key` is in `gone`."""
+    return docs.join(_few(stored(gone, "left-out")), key, "left_anti").drop(key)
 
 
 STAGES = [
