@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,3 +128,21 @@ def changed_rows(old: DataFrame, new: DataFrame, old_digests: DataFrame, new_dig
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(names != "", "changed")
     told = both.select(*keys, change.alias("change"), names.alias("names")).filter("change is not null")
     return told.select(*keys, "change", F.when(F.col("change") == "changed", F.col("names")).otherwise("").alias("changed_columns"))
+
+
+def with_parent_changes(own: DataFrame, rows: DataFrame, parents: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The changes of rows that also show columns of their parents.
+
+    ``own`` has the changes in the rows' own columns and ``parents``, by the column that names a parent, those of the
+    parents, all as :func:`changed_rows` gives them; ``rows`` is the new version.  Changed columns are
+    named in this order.  Only keys and names of columns are moved, not the parents' values.
+    """
+    touched = rows.select(*keys)
+    for key, changes in parents.items():
+        changed = changes.filter("change = 'changed'").select(key, F.col("changed_columns").alias(f"_{key}"))
+        touched = touched.join(changed, key, "left")
+    names = [f"_{key}" for key in parents]
+    touched = touched.filter(F.coalesce(*names).isNotNull()).select(*keys, F.concat_ws(",", *names).alias("_parents"))
+    both = own.join(touched, list(keys), "full").withColumn("change", F.coalesce("change", F.lit("changed")))
+    named = F.when(F.col("change") == "changed", F.concat_ws(",", "changed_columns", "_parents")).otherwise("")
+    return both.select(*keys, "change", named.alias("changed_columns"))

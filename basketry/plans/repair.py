@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from basketry.operators import repair as R
 from basketry.operators.cleaning import REASON
-from basketry.plans.cleaning import build_clean_layer_frames, clean_layer
+from basketry.plans.cleaning import build_clean_layer_frames
 from basketry.plans.cleaning_sql import CLEAN_LAYER_CTES
 from basketry.plans.stages import materialized
-from basketry.sources.raw import read_source
 
 LINE_KEYS = ("order_id", "product_id")
+# What a cleaned line says itself; its other columns are those of its order and its product.
+OWN_COLUMNS = ("add_to_cart_order", "reordered", "source_split")
+PART_KEYS = {"lines": LINE_KEYS, "orders": ("order_id",), "products": ("product_id",)}
 DEFAULT_CUTOFF = "2024-10-01 00:00:00"
 
 
@@ -28,30 +30,30 @@ def product_repair_suggestions(spark: SparkSession, source_dir: str) -> DataFram
     return R.product_repair_suggestions(layer.products.rejected(), layer.products.kept, lost)
 
 
-def line_version(spark: SparkSession, source_dir: str, before: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The stored cleaned order lines and their digests, from all rows or from those loaded before a time (UTC)."""
-    if before is None:
-        lines = build_clean_layer_frames(spark, source_dir).order_lines.kept
-    else:
-        late = {"shop_orders", "order_lines_prior", "order_lines_train"}
+def line_version(spark: SparkSession, source_dir: str, before: str | None = None) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
+    """The stored cleaned order lines, from all rows or from those loaded before a time (UTC).
 
-        def read(name: str) -> DataFrame:
-            rows = read_source(spark, source_dir, name)
-            return rows.filter(F.col("ingested_at") < F.to_timestamp(F.lit(before))) if name in late else rows
-
-        def kept() -> DataFrame:
-            return clean_layer(read, lambda name, df: materialized(spark, source_dir, f"{name}_before_{before}", lambda: df)).order_lines.kept
-
-        lines = materialized(spark, source_dir, f"order_lines_before_{before}", kept)
-    digests = materialized(spark, source_dir, f"line_digests_{before}", lambda: R.row_digests(lines, LINE_KEYS))
-    return lines, digests
+    Beside them come the tables that they consist of, each with its digests: the lines' own columns, and the
+    orders and products that give them all others.
+    """
+    layer = build_clean_layer_frames(spark, source_dir, before=before)
+    lines = layer.order_lines.kept
+    parts = {"lines": lines.select(*LINE_KEYS, *OWN_COLUMNS), "orders": layer.kept_orders, "products": layer.products.kept}
+    return lines, {
+        name: (rows, materialized(spark, source_dir, f"{name}_digests_{before}", lambda rows=rows, name=name: R.row_digests(rows, PART_KEYS[name])))
+        for name, rows in parts.items()
+    }
 
 
 def refresh_changes(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Cleaned order lines that the rows loaded since ``cutoff`` added, removed or changed."""
-    old, old_digests = line_version(spark, source_dir, cutoff)
-    new, new_digests = line_version(spark, source_dir)
-    return R.changed_rows(old, new, old_digests, new_digests, LINE_KEYS)
+    """Cleaned order lines that the rows loaded since ``cutoff`` added, removed or changed.
+
+    Orders and products are compared once each instead of once for every line that shows their columns.
+    """
+    _, old = line_version(spark, source_dir, cutoff)
+    lines, new = line_version(spark, source_dir)
+    changes = {name: R.changed_rows(old[name][0], new[name][0], old[name][1], new[name][1], keys) for name, keys in PART_KEYS.items()}
+    return R.with_parent_changes(changes["lines"], lines, {"order_id": changes["orders"], "product_id": changes["products"]}, LINE_KEYS)
 
 
 # Reference SQL (DuckDB dialect); the tests compare the query with it.

@@ -63,6 +63,26 @@ def test_changes_between_versions(spark):
     assert R.changed_rows(versions[0], versions[0], digests[0], digests[0], ["order_id", "product_id"], 16).count() == 0
 
 
+def test_changes_of_parents_are_told_for_their_rows(spark):
+    told = "change string, changed_columns string"
+    own = spark.createDataFrame([(1, 1, "changed", "a"), (1, 2, "added", ""), (3, 1, "removed", ""), (4, 4, "changed", "a,b")], f"order_id long, product_id long, {told}")
+    rows = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 3), (2, 4), (4, 4)], "order_id long, product_id long")
+    orders = spark.createDataFrame([(1, "changed", "day,hour"), (3, "removed", ""), (2, "added", "")], f"order_id long, {told}")
+    products = spark.createDataFrame([(3, "changed", "name")], f"product_id long, {told}")
+    got = {tuple(r) for r in R.with_parent_changes(own, rows, {"order_id": orders, "product_id": products}, ["order_id", "product_id"]).collect()}
+    assert got == {
+        (1, 1, "changed", "a,day,hour"), (1, 2, "added", ""), (1, 3, "changed", "day,hour,name"),
+        (2, 3, "changed", "name"), (3, 1, "removed", ""), (4, 4, "changed", "a,b"),
+    }
+
+
+def test_changed_columns_are_those_whose_values_differ(spark, small_dir):
+    versions = [{tuple(r[:2]): r for r in repair.line_version(spark, small_dir, before)[0].collect()} for before in (repair.DEFAULT_CUTOFF, None)]
+    for r in repair.refresh_changes(spark, small_dir).filter("change = 'changed'").collect():
+        old, new = (v[tuple(r[:2])] for v in versions)
+        assert r.changed_columns == ",".join(c for c in new.asDict() if old[c] != new[c])
+
+
 def test_a_refresh_explains_the_difference_in_keys(spark, small_dir):
     old, _ = repair.line_version(spark, small_dir, repair.DEFAULT_CUTOFF)
     new, _ = repair.line_version(spark, small_dir)
