@@ -12,6 +12,9 @@ from basketry.sources.scratch import stored
 PATTERN_COLUMNS = ("add_to_cart_order", "product_id", "reordered", "source_file", "source_split")
 #: Names that no close name is found for are compared with all others, so many at a time.
 NAMES_AT_A_TIME = 500
+COMPARISONS_PER_TASK = 2_000_000
+#: Numbers of characters at the beginning or end by which names are looked up; none finds any name.
+SHARED_ENDS = (0, 2, 4, 6, 8, 12, 16, 20, 24, 32)
 
 
 def _subsets(items: str) -> Column:
@@ -60,7 +63,8 @@ def closest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
 
     Both have distinct names in a column ``name``.  Names that are one edit apart become equal when at most one
     character is taken out of each, so a join on such shortened names finds
-    the close ones.  The few names without any are compared with all known ones, some at a time.
+    the close ones.  The few names without any are compared with all known ones, some at a time,
+    by as many tasks as the comparisons need.
     """
 
     def shortened(names: DataFrame, out: str) -> DataFrame:
@@ -69,18 +73,39 @@ def closest_names(asked: DataFrame, known: DataFrame) -> DataFrame:
 
     pairs = shortened(asked, "name").join(shortened(known, "closest"), "short").select("name", "closest").distinct()
     near = stored(pairs.withColumn("edits", F.levenshtein("name", "closest", 1)).filter("edits >= 0"), "close-names")
-    left = stored(asked.join(near, "name", "left_anti").select("name"), "distant-names")
-    blocks = max(1, -(-left.count() // NAMES_AT_A_TIME))
+    left = stored(within_reach(asked.join(near, "name", "left_anti").select("name"), known), "distant-names")
+    distant = left.count()
+    blocks = max(1, -(-distant // NAMES_AT_A_TIME))
+    # Names are few bytes but much work, so they are dealt by the number of comparisons.
+    tasks = max(1, -(-known.count() * min(distant, NAMES_AT_A_TIME) // COMPARISONS_PER_TASK))
+    others = known.select(F.col("name").alias("closest")).repartition(tasks)
     found = near
     for block in range(blocks):
         some = left.filter(F.pmod(F.xxhash64("name"), F.lit(blocks)) == block)
-        compared = known.select(F.col("name").alias("closest")).crossJoin(F.broadcast(some)).withColumn("edits", F.levenshtein("name", "closest"))
-        best = compared.groupBy("name", "edits").agg(F.collect_set("closest").alias("closest")).groupBy("name").agg(F.min_by(F.struct("edits", "closest"), "edits").alias("b"))
-        found = found.unionByName(best.select("name", F.explode("b.closest").alias("closest"), F.col("b.edits").alias("edits")))
+        compared = others.crossJoin(F.broadcast(some)).withColumn("edits", F.expr("levenshtein(name, closest, reach)"))
+        found = found.unionByName(compared.filter("edits >= 0").select("name", "closest", "edits"))
+    found = stored(found, "closest-names")
     fewest = found.groupBy("name").agg(F.min("edits").alias("edits"))
     return found.join(fewest, ["name", "edits"])
 
 
+def within_reach(names: DataFrame, known: DataFrame) -> DataFrame:
+    """Add to each name a number of edits, ``reach``, within which there is a known name.
+
+    It is the distance to the closest of a few known names that begin or end like it.  Looking no further than
+    that makes each comparison shorter and leaves hardly any pair to be kept.
+    """
+
+    def ends(df: DataFrame) -> DataFrame:
+        begin = [F.concat(F.lit("<"), F.substring("name", 1, n)) for n in SHARED_ENDS]
+        end = [F.concat(F.lit(">"), F.expr(f"right(name, {n})")) for n in SHARED_ENDS]
+        return df.select("name", F.explode(F.array_distinct(F.array(*begin, *end))).alias("end"))
+
+    alike = ends(known).groupBy("end").agg(F.min("name").alias("first"), F.max("name").alias("last"))
+    distance = F.least(F.levenshtein("name", "first"), F.levenshtein("name", "last"))
+    return ends(names).join(alike, "end").groupBy("name").agg(F.min(distance).alias("reach"))
+
+
 def product_repair_suggestions(rejected: DataFrame, products: DataFrame, lost: DataFrame) -> DataFrame:
     """The kept products whose names come closest to each rejected product's.
 

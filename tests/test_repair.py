@@ -40,6 +40,21 @@ def test_closest_products_equal_a_plain_comparison(spark, monkeypatch):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_distant_names_are_compared_by_many_tasks_and_no_further_than_needed(spark, monkeypatch):
+    monkeypatch.setattr(R, "COMPARISONS_PER_TASK", 100)
+    known = spark.createDataFrame([(f"green tea {i:03d} g",) for i in range(200)] + [("black tea",)], "name string")
+    asked = spark.createDataFrame([("green pea 0077 kg",), ("blue sea",), ("漢",)], "name string")
+    reach = {r.name: r.reach for r in R.within_reach(asked, known).collect()}
+    assert 3 <= reach["green pea 0077 kg"] <= 5 and 4 <= reach["blue sea"] < 8 and reach["漢"] == 9
+    plans = []
+    keep = R.stored
+    monkeypatch.setattr(R, "stored", lambda df, name: plans.append((name, df)) or keep(df, name))
+    got = {tuple(r) for r in R.closest_names(asked, known).select("name", "closest", "edits").collect()}
+    near = {n: [(edits(n, k[0]), k[0]) for k in known.collect()] for n in reach}
+    assert got == {(n, k, e) for n, found in near.items() for e, k in found if e == min(found)[0]}
+    assert dict(plans)["closest-names"].rdd.getNumPartitions() >= 6
+
+
 def test_only_the_simplest_patterns_are_given(spark):
     rows = [(1, 1, 0, "a", "prior", True)] * 6 + [(2, 1, 0, "a", "prior", False)] * 9 + [(1, 2, 0, "b", "prior", False)] * 9
     rows += [(3, 3, None, "c", "train", True)] * 4
