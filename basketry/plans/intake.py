@@ -35,8 +35,12 @@ def land_csv_exports(spark: SparkSession, folder: str, store: TableStore) -> Non
 
 
 def clean_landed_text(store: TableStore) -> CleanLayer:
-    """Parse and clean the landed text; rejected rows keep their text for the quarantine."""
-    return clean_layer(lambda name: parsed(store.read("text", name), name), lambda name, df: stored(df, name))
+    """Parse and clean the landed text; rejected rows keep their text for the quarantine.
+
+    Cleaning passes over its rows several times, and parsing them costs more than all of that, so
+    parsed rows are stored first.
+    """
+    return clean_layer(lambda name: stored(parsed(store.read("text", name), name), f"parsed-{name}"), lambda name, df: stored(df, name))
 
 
 def outcomes(layer: CleanLayer) -> DataFrame:
